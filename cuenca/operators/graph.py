@@ -19,19 +19,20 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     ``vertices`` holds ``id``; ``edges`` holds ``src`` and ``dst`` between listed
     vertices. Isolated vertices form their own component.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = vertices.select("id", F.col("id").alias("label"))
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
+    labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        best = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
+        best = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
+        parent = best.select(F.col("id").alias("label"), F.col("label").alias("grand"))
+        # a reliable checkpoint materialises the round and cuts lineage
         jumped = (
-            best.alias("v")
-            .join(best.alias("p"), F.col("v.label") == F.col("p.id"), "left")
-            .select(F.col("v.id").alias("id"), F.least(F.col("v.label"), F.coalesce(F.col("p.label"), F.col("v.label"))).alias("label"))
+            best.join(parent, "label", "left")
+            .select("id", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"))
+            .checkpoint()
         )
-        # a reliable checkpoint materialises the round and cuts lineage
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old")).limit(1).count()
+        old = labels.select("id", F.col("label").alias("old"))
+        changed = jumped.join(old, "id").filter(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "component")

@@ -41,7 +41,8 @@ def store_profile(spark: SparkSession, state: str, profile: DataFrame, readings:
 
 
 def read_profile(spark: SparkSession, state: str) -> DataFrame:
-    return spark.read.parquet(_paths(state)["profile"]).select(*PROFILE_COLUMNS)
+    prof = spark.read.parquet(_paths(state)["profile"])
+    return prof.withColumn("municipality_id", F.col("municipality_id").cast("long")).select(*PROFILE_COLUMNS)
 
 
 def refresh_profile(spark: SparkSession, state: str, new_readings: DataFrame, new_reports: DataFrame, neighborhoods: DataFrame) -> None:

@@ -44,9 +44,10 @@ def ingest_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: s
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", corrupt)
         .csv(path)
+        # Spark refuses plans that read only the raw-line column of a CSV scan (a count
+        # of good rows would); materialising the typed rows once lifts that limit
+        .checkpoint()
     )
     good = df.filter(F.col(corrupt).isNull()).drop(corrupt)
-    # the first typed column rides along: a scan of the raw-line column alone is refused
-    first = schema.fields[0].name
-    bad = df.filter(F.col(corrupt).isNotNull()).select(F.col(corrupt).alias("raw_line"), F.col(first).alias(f"parsed_{first}"))
+    bad = df.filter(F.col(corrupt).isNotNull()).select(F.col(corrupt).alias("raw_line"))
     return good, bad
