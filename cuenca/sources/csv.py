@@ -12,8 +12,10 @@ CSV_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd",
     "nullValue": "",
-    "emptyValue": "",
     "escape": '"',
+    # surrounding spaces are data: keep them both ways
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -29,6 +31,11 @@ def write_csv(df: DataFrame, path: str, encoding: str = "ISO-8859-1") -> None:
     )
 
 
+# A quoted empty field is read as this marker and turned back into "" afterwards;
+# otherwise the reader would fold it into NULL along with the unquoted empty field.
+EMPTY_MARKER = "\u0000empty\u0000"
+
+
 def ingest_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "ISO-8859-1") -> tuple[DataFrame, DataFrame]:
     """(good rows typed by ``schema``, rejected rows with their raw line).
 
@@ -43,11 +50,17 @@ def ingest_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: s
         .option("encoding", encoding)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", corrupt)
+        .option("emptyValue", EMPTY_MARKER)
         .csv(path)
         # Spark refuses plans that read only the raw-line column of a CSV scan (a count
         # of good rows would); materialising the typed rows once lifts that limit
         .checkpoint()
     )
-    good = df.filter(F.col(corrupt).isNull()).drop(corrupt)
+    restored = [
+        F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ]
+    good = df.filter(F.col(corrupt).isNull()).select(*restored)
     bad = df.filter(F.col(corrupt).isNotNull()).select(F.col(corrupt).alias("raw_line"))
     return good, bad
