@@ -198,7 +198,10 @@ def overlay_areas(left: DataFrame, right: DataFrame, cell: float = 1000.0, digit
         "l_id", "r_id",
         *[coords(g, c).alias(f"{p}_{c}s") for g, p in (("l_geom", "l"), ("r_geom", "r")) for c in ("x", "y")],
     )
-    measured = oriented.mapInPandas(areas, "l_id long, r_id long, area_m2 double")
+    # the clipping is CPU-bound Python: spread the pairs over every core first, since a
+    # small boundary table arrives as one partition
+    spread = oriented.repartition(oriented.sparkSession.sparkContext.defaultParallelism)
+    measured = spread.mapInPandas(areas, "l_id long, r_id long, area_m2 double")
     return measured.withColumn("area_m2", F.round("area_m2", digits)).filter(F.col("area_m2") > 0)
 
 
