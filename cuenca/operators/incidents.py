@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuenca.operators.graph import connected_components
@@ -13,36 +15,63 @@ def incidents(reports: DataFrame, max_m: float = 50.0, max_hours: float = 6.0) -
 
     Two reports link when their categories are equal, they lie at most ``max_m``
     apart and were filed at most ``max_hours`` apart; incidents are the connected
-    components of these links. Candidate links come from an equi-join on
-    (category, space cell, time bucket), each cell as wide as the limits, with the
-    probe side shifted to the 27 neighbouring buckets; the exact distance and time
-    tests then run on those candidates only.
+    components of these links.
+
+    Space is cut into cells of side ``max_m / sqrt(2)``, so any two reports of one
+    cell are close enough. Inside a cell the reports split into runs whose
+    consecutive filing times are within the limit (gaps and islands over time
+    order); each run is connected, and no pair inside a cell is ever formed, however
+    many reports a hot spot holds. Only the runs then enter the component search. Reports in different cells are paired by an equi-join on
+    (category, cell, time bucket) with the probe shifted to the cells within reach,
+    and the exact distance and time tests run on those candidates only.
     """
+    side = max_m / math.sqrt(2)
+    reach = math.ceil(max_m / side)
     micros = F.unix_micros("reported_at")
-    bucket_us = int(max_hours * 3_600_000_000)
+    limit_us = int(max_hours * 3_600_000_000)
     base = reports.select(
         "report_id", "category", "x", "y", micros.alias("t"),
-        F.floor(F.col("x") / max_m).cast("long").alias("cx"),
-        F.floor(F.col("y") / max_m).cast("long").alias("cy"),
-        F.floor(micros / F.lit(bucket_us)).cast("long").alias("ct"),
+        F.floor(F.col("x") / side).cast("long").alias("cx"),
+        F.floor(F.col("y") / side).cast("long").alias("cy"),
+        F.floor(micros / F.lit(limit_us)).cast("long").alias("ct"),
     )
-    shifts = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k")) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
+    # runs of one cell's reports whose consecutive filing times are within the limit:
+    # gaps and islands over the time order, one pass, no pairs
+    w = Window.partitionBy("category", "cx", "cy").orderBy("t", "report_id")
+    gap = F.when(F.lag("t").over(w).isNull() | (F.col("t") - F.lag("t").over(w) > limit_us), 1).otherwise(0)
+    runs = base.withColumn("_gap", gap).withColumn("_run", F.sum("_gap").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    seg = runs.withColumn("seg", F.min("report_id").over(Window.partitionBy("category", "cx", "cy", "_run"))).select("report_id", "seg")
+    offsets = [(i, j, k) for i in range(-reach, reach + 1) for j in range(-reach, reach + 1) if (i, j) != (0, 0) for k in (-1, 0, 1)]
+    shifts = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k")) for i, j, k in offsets])
     probe = base.select(
         F.col("report_id").alias("a"), "category", F.col("x").alias("ax"), F.col("y").alias("ay"), F.col("t").alias("at"),
         F.explode(shifts).alias("s"), "cx", "cy", "ct",
-    ).select("a", "category", "ax", "ay", "at", (F.col("cx") + F.col("s.i")).alias("cx"), (F.col("cy") + F.col("s.j")).alias("cy"), (F.col("ct") + F.col("s.k")).alias("ct"))
-    near = (
+    ).select(
+        "a", "category", "ax", "ay", "at",
+        (F.col("cx") + F.col("s.i")).alias("cx"), (F.col("cy") + F.col("s.j")).alias("cy"), (F.col("ct") + F.col("s.k")).alias("ct"),
+    )
+    across = (
         probe.join(base, ["category", "cx", "cy", "ct"])
         .filter(
             (F.col("a") < F.col("report_id"))
             & ((F.col("ax") - F.col("x")) ** 2 + (F.col("ay") - F.col("y")) ** 2 <= max_m * max_m)
-            & (F.abs(F.col("at") - F.col("t")) <= bucket_us)
+            & (F.abs(F.col("at") - F.col("t")) <= limit_us)
         )
         .select(F.col("a").alias("src"), F.col("report_id").alias("dst"))
     )
-    members = near.select(F.col("src").alias("id")).unionByName(near.select(F.col("dst").alias("id"))).distinct()
-    comp = connected_components(members, near)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("incident_size"))
-    return comp.join(sizes, "component").select(
-        F.col("id").alias("report_id"), F.col("component").alias("incident_id"), "incident_size"
+    seg_a = seg.select(F.col("report_id").alias("src"), F.col("seg").alias("sa"))
+    seg_b = seg.select(F.col("report_id").alias("dst"), F.col("seg").alias("sb"))
+    links = (
+        across.join(seg_a, "src").join(seg_b, "dst")
+        .filter(F.col("sa") != F.col("sb"))
+        .select(F.least("sa", "sb").alias("src"), F.greatest("sa", "sb").alias("dst"))
+        .distinct()
+    )
+    comp = connected_components(seg.select(F.col("seg").alias("id")).distinct(), links)
+    per_report = seg.join(comp.withColumnRenamed("id", "seg"), "seg")
+    sizes = per_report.groupBy("component").agg(F.count(F.lit(1)).alias("incident_size"))
+    return (
+        per_report.join(sizes, "component")
+        .filter(F.col("incident_size") >= 2)
+        .select("report_id", F.col("component").alias("incident_id"), "incident_size")
     )

@@ -216,3 +216,37 @@ def test_schema_check_reports_problems(spark, tmp_path):
     assert got == [("t", "a", "mistyped", "bigint", "int"), ("t", "b", "missing", "string", None), ("t", "c", "extra", None, "string")]
 
 
+
+
+def test_incidents_match_brute_force(spark):
+    import random
+
+    from cuenca.operators.incidents import incidents
+
+    rnd = random.Random(5)
+    base = dt.datetime(2024, 3, 1)
+    # made-up reports: a hot spot at one address, a loose cluster and scattered ones
+    rows = []
+    for i in range(60):
+        rows.append((i, "leak", 1000.0 + rnd.uniform(0, 3), 2000.0 + rnd.uniform(0, 3), base + dt.timedelta(hours=rnd.uniform(0, 30))))
+    for i in range(60, 120):
+        rows.append((i, rnd.choice(["leak", "quality"]), 1000.0 + rnd.uniform(-120, 120), 2000.0 + rnd.uniform(-120, 120), base + dt.timedelta(hours=rnd.uniform(0, 48))))
+    df = spark.createDataFrame(rows, "report_id long, category string, x double, y double, reported_at timestamp")
+    got = {r["report_id"]: (r["incident_id"], r["incident_size"]) for r in incidents(df).collect()}
+    parent = list(range(len(rows)))
+
+    def find(a):
+        while parent[a] != a:
+            parent[a] = parent[parent[a]]
+            a = parent[a]
+        return a
+
+    for a in rows:
+        for b in rows:
+            if a[0] < b[0] and a[1] == b[1] and (a[2] - b[2]) ** 2 + (a[3] - b[3]) ** 2 <= 2500 and abs((a[4] - b[4]).total_seconds()) <= 6 * 3600:
+                parent[find(a[0])] = find(b[0])
+    groups: dict[int, list[int]] = {}
+    for r in rows:
+        groups.setdefault(find(r[0]), []).append(r[0])
+    want = {m: (min(g), len(g)) for g in groups.values() if len(g) > 1 for m in g}
+    assert got == want
