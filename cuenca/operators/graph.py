@@ -1,10 +1,12 @@
-"""Connected components of an edge list, as iterated DataFrame joins.
+"""Connected components of an edge list, by alternating star operations.
 
-Each round every vertex takes the smallest label among itself and its neighbours
-and then jumps to its label's label (pointer jumping), which halves path lengths
-per round. Each round is written as a reliable checkpoint in the cluster's
-checkpoint folder, so lineage stays one round long and a lost executor
-recomputes at most one round.
+A large-star step links every vertex's greater neighbours to the least vertex in
+its neighbourhood; a small-star step does the same for the lesser neighbours.
+Alternating them turns every component into a star around its least vertex, in a
+number of rounds that grows with the logarithm of the component's size, so there
+is no limit on rounds. A vertex's neighbours are only ever reduced to a minimum
+or joined row by row, never gathered. Each round ends in a reliable checkpoint,
+so lineage stays one round long and a lost executor repeats at most one round.
 """
 
 from __future__ import annotations
@@ -12,28 +14,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuenca.session import shared_dir
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+
+def _mirrored(edges: DataFrame) -> DataFrame:
+    return edges.select("src", "dst").unionAll(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = _mirrored(edges)
+    least = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
+    return both.filter("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """``edges`` run from the greater to the lesser vertex."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    moved = edges.join(least, "src").filter("dst > low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return moved.unionAll(least.select("src", F.col("low").alias("dst"))).distinct()
+
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """(id, component) of every vertex that has an edge, save the least of each component.
+
+    ``edges`` holds ``src`` and ``dst`` in either order; repeated edges, loops and nulls are harmless.
+    """
+    shared_dir(edges.sparkSession)
+    stars = edges.filter("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
+    seen = None
+    while True:
+        now = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if now == seen or not now[0]:
+            return stars.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+        seen = now
+        stars = _small_star(_large_star(stars)).checkpoint()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): the smallest vertex id of each vertex's component.
 
     ``vertices`` holds ``id``; ``edges`` holds ``src`` and ``dst`` between listed
     vertices. Isolated vertices form their own component.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        best = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
-        parent = best.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        # a reliable checkpoint materialises the round and cuts lineage
-        jumped = (
-            best.join(parent, "label", "left")
-            .select("id", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        old = labels.select("id", F.col("label").alias("old"))
-        changed = jumped.join(old, "id").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("connected components did not converge")
+    stars = component_stars(edges)
+    return vertices.select("id").join(stars, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
