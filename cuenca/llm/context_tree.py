@@ -26,10 +26,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuenca.session import shared_dir
+from cuenca.session import shared_dir, work_dir
 
 #: Bytes of context; a gram of one more byte fits a long.
 DEPTH = 5
+#: Contexts longer than this are weighted together with all that end in the same bytes.
+CUT = 3
 #: Documents with crc32(id) mod FOLDS = HELD_OUT are scored but not learned from.
 FOLDS, HELD_OUT = 5, 1
 #: Blocks for tables that don't come straight from files.
@@ -83,51 +85,101 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _log_gamma(x: str) -> str:
-    """SQL for ln Gamma(x), x > 0: Stirling's series eight further on, and back."""
-    z = f"({x} + 8)"
-    back = " * ".join(f"({x} + {i})" for i in range(8))
-    return f"(({z} - 0.5D) * ln({z}) - {z} + {0.5 * log(2 * pi)}D + 1 / (12 * {z}) - 1 / (360 * pow({z}, 3)) + 1 / (1260 * pow({z}, 5)) - ln({back}))"
+def _log_gamma(x, ln):
+    """ln Gamma(x), x > 0, for an array or a column: Stirling's series eight further on, and back."""
+    z, back = x + 8, x
+    for i in range(1, 8):
+        back = back * (x + i)
+    return (z - 0.5) * ln(z) - z + 0.5 * log(2 * pi) + 1 / (12 * z) - 1 / (360 * z * z * z) + 1 / (1260 * z * z * z * z * z) - ln(back)
 
 
-#: ln of the Krichevsky-Trofimov probability of any sequence with n0 zeros and n1 ones.
-_KT = f"({_log_gamma('(n0 + 0.5D)')} + {_log_gamma('(n1 + 0.5D)')} - {_log_gamma('(n0 + n1 + 1D)')} - {log(pi)}D)"
-_ONE = "((n1 + 0.5D) / (n0 + n1 + 1D))"
+def kt(n0, n1, ln=np.log):
+    """ln of the Krichevsky-Trofimov probability of any sequence with n0 zeros and n1 ones."""
+    return _log_gamma(n0 + 0.5, ln) + _log_gamma(n1 + 0.5, ln) - _log_gamma(n0 + n1 + 1.0, ln) - log(pi)
 
 
-def _context(depth: int) -> Column:
-    return F.col("context").bitwiseAND(F.lit((1 << (8 * depth)) - 1)).alias("context")
+def next_one(n0, n1):
+    return (n1 + 0.5) / (n0 + n1 + 1.0)
+
+
+class Subtrees:
+    """The trees below the contexts of ``CUT`` bytes, for all grams that end in some of those contexts.
+
+    A node is known by its context and the bits of the next byte so far, in one integer.
+    """
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray):
+        byte, level = keys & 255, np.arange(8)[:, None]
+        self.bit = (byte >> (7 - level)) & 1
+        nodes, at = np.unique((keys >> 8 << 8) | (1 << level) | (byte >> (8 - level)), return_inverse=True)
+        self.at = at.reshape(8, -1)
+        ones = np.bincount(self.at.ravel(), (self.bit * n).ravel(), len(nodes))
+        zeros = np.bincount(self.at.ravel(), ((1 - self.bit) * n).ravel(), len(nodes))
+        #: From the deepest up: (nodes, zeros, ones, weighted ln probability, place of each node's parent).
+        self.depths = [[nodes, zeros, ones, kt(zeros, ones), None]]
+        for depth in reversed(range(CUT, DEPTH)):
+            nodes, zeros, ones, weighted, _ = self.depths[-1]
+            above, parent = np.unique(nodes & ((1 << 8 * (depth + 1)) - 1), return_inverse=True)
+            self.depths[-1][4] = parent
+            zeros, ones, below = (np.bincount(parent, x, len(above)) for x in (zeros, ones, weighted))
+            self.depths.append([above, zeros, ones, np.logaddexp(kt(zeros, ones), below) - log(2), None])
+
+    def values(self, one: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """log10 probability of each gram's last byte, given what nodes of depth ``CUT`` and above say."""
+        for _, zeros, ones, weighted, parent in self.depths[-2::-1]:
+            deepest = weighted is self.depths[0][3]
+            share = 1.0 if deepest else np.exp(kt(zeros, ones) - weighted - log(2))
+            one, left = one[parent] + left[parent] * share * next_one(zeros, ones), left[parent] * (1 - share)
+        said = one[self.at]
+        return np.log10(np.where(self.bit == 1, said, 1 - said)).sum(0)
+
+
+def _tops(grams: pd.DataFrame) -> pd.DataFrame:
+    nodes, zeros, ones, weighted, _ = Subtrees(grams["key"].to_numpy(), grams["n"].to_numpy()).depths[-1]
+    return pd.DataFrame({"node": nodes, "n0": zeros, "n1": ones, "weighted": weighted})
+
+
+def _values(grams: pd.DataFrame, said: pd.DataFrame) -> pd.DataFrame:
+    said = said.sort_values("node")
+    value = Subtrees(grams["key"].to_numpy(), grams["n"].to_numpy()).values(said["one"].to_numpy(), said["left"].to_numpy())
+    return pd.DataFrame({"key": grams["key"], "value": value})
 
 
 def gram_scores(grams: DataFrame) -> DataFrame:
     """(key, value): log10 of the probability that the weighted trees give a gram's last byte after the others.
 
     ``grams`` holds distinct keys with counts n; grams to be scored but not learned have n = 0,
-    which gives them nodes that change nothing.
+    which gives them nodes that change nothing. Contexts that share their last ``CUT`` bytes are
+    weighted together, the few above them by grouping; a group is one of as many as there are
+    shuffle partitions, and one context of ``CUT`` bytes has 2^24 grams at most.
     """
-    bits = grams.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(7)))).select(
-        "key", "n", F.expr("shiftright(key, 8)").alias("context"),
-        F.expr("int(shiftleft(1, level) | shiftright(key & 255, 8 - level))").alias("node"),
-        F.expr("int(shiftright(key & 255, 7 - level) & 1)").alias("bit"),
-    )
-    nodes = bits.groupBy("context", "node").agg(F.sum(F.expr("n * (1 - bit)")).alias("n0"), F.sum(F.expr("n * bit")).alias("n1"))
-    depths = [nodes.withColumn("weighted", F.expr(_KT)).checkpoint()]
-    for depth in reversed(range(DEPTH)):
-        above = depths[0].groupBy(_context(depth), "node").agg(*(F.sum(c).alias(c) for c in ("n0", "n1", "weighted")))
-        above = above.withColumn("own", F.expr(_KT)).withColumn(
-            "weighted", F.expr(f"greatest(own, weighted) + ln(1 + exp(-abs(own - weighted))) - {log(2)}D")
-        )
-        depths.insert(0, above.withColumn("share", F.expr(f"exp(own - weighted - {log(2)}D)")).checkpoint())
+    groups = int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    suffix = lambda column, above: F.pmod(F.xxhash64(F.shiftright(column, 8).bitwiseAND(F.lit((1 << 8 * above) - 1))), F.lit(groups))
+    grams = grams.withColumn("part", suffix("key", CUT))
+    depths = [grams.groupBy("part").applyInPandas(_tops, "node long, n0 double, n1 double, weighted double").checkpoint()]
+    for depth in reversed(range(CUT)):
+        above = depths[0].groupBy(_at_depth(depth)).agg(*(F.sum(c).alias(c) for c in ("n0", "n1", "weighted")))
+        own = kt(F.col("n0"), F.col("n1"), F.log)
+        mixed = F.greatest("own", "weighted") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("weighted")))) - log(2)
+        depths.insert(0, above.withColumn("own", own).withColumn("weighted", mixed).drop("own").checkpoint())
     # from the root down: what the shallower nodes have said, and the weight left for deeper ones
-    said = depths[0].select("context", "node", F.expr(f"share * {_ONE}").alias("one"), F.expr("1 - share").alias("left"))
-    for depth in range(1, DEPTH + 1):
-        share = "share" if depth < DEPTH else "1D"
-        said = (
-            depths[depth].withColumn("parent", _context(depth - 1))
-            .join(said.withColumnRenamed("context", "parent"), ["parent", "node"])
-            .select("context", "node", F.expr(f"one + left * {share} * {_ONE}").alias("one"), F.expr(f"left * (1 - {share})").alias("left"))
-        )
-    return bits.join(said, ["context", "node"]).groupBy("key").agg(F.sum(F.expr("log10(case bit when 1 then one else 1 - one end)")).alias("value"))
+    said = None
+    one = next_one(F.col("n0"), F.col("n1"))
+    for depth, nodes in enumerate(depths):
+        nodes = nodes.withColumn("share", F.exp(kt(F.col("n0"), F.col("n1"), F.log) - F.col("weighted") - log(2)))
+        if said is None:
+            said = nodes.select("node", (F.col("share") * one).alias("one"), (1 - F.col("share")).alias("left"))
+        else:
+            said = nodes.withColumn("parent", _at_depth(depth - 1)).join(said.withColumnRenamed("node", "parent"), "parent").select(
+                nodes["node"], (F.col("one") + F.col("left") * F.col("share") * one).alias("one"), (F.col("left") * (1 - F.col("share"))).alias("left")
+            )
+    said = said.withColumn("part", suffix("node", CUT))
+    return grams.groupBy("part").cogroup(said.groupBy("part")).applyInPandas(_values, "key long, value double")
+
+
+def _at_depth(depth: int) -> Column:
+    """The node that stands for the same bits after only the last ``depth`` bytes."""
+    return F.col("node").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1)).alias("node")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -140,17 +192,27 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     rows = _with_blocks(docs)
-    counts = rows.mapInArrow(_count, "block long, key long, n long").checkpoint()
-    totals = counts.groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "context-tree")
+    # as Parquet, because a checkpoint would not be compressed
+    rows.mapInArrow(_count, "block long, key long, n long").write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    counts.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/totals")
+    totals = spark.read.parquet(f"{folder}/totals")
     known, n = totals.filter("key < 0 and n > 0").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    values = gram_scores(totals.filter("key >= 0")).unionAll(totals.filter("key < 0").select("key", F.col("n").cast("double").alias("value")))
-    values = counts.select("block", "key").join(values, "key").select("block", "key", "value")
+    grams, words = gram_scores(totals.filter("key >= 0")), totals.filter("key < 0").withColumnRenamed("n", "total")
+    # a word that no other block has is already counted right by its own block
+    common = counts.filter("key < 0").join(words, "key").filter("total <> n").select("block", "key", F.col("total").cast("double").alias("value"))
+    values = counts.filter("key >= 0").join(grams, "key").select("block", "key", "value").unionAll(common)
 
     def score(texts: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
         values = values.drop_duplicates("key").sort_values("key")
         keys, value = values["key"].to_numpy(), values["value"].to_numpy()
-        words = list({w for t in texts["text"] for w in tokens(t)})
-        seen = value[np.searchsorted(keys, word_keys(words))] if words else np.empty(0)
+        own = Counter(dict.fromkeys((w for t in texts["text"] for w in tokens(t)), 0))
+        own.update(w for t in texts["text"][~texts["held_out"]] for w in tokens(t))
+        words, seen = list(own), np.fromiter(own.values(), float, len(own))
+        sought = word_keys(words)
+        at = np.minimum(np.searchsorted(keys, sought), max(len(keys) - 1, 0))
+        seen = np.where(keys[at] == sought, value[at], seen) if len(keys) else seen
         below = log10(n + 0.5 * (known + 1)) if n else 0.0
         unseen = log10(0.5) - below
         cost = dict(zip(words, np.where(seen > 0, np.log10(seen + 0.5) - below, unseen).tolist(), strict=True))
