@@ -16,7 +16,7 @@ of just those. Counts and model grow with the corpus and stay distributed.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from math import log, log10, pi
 
 import numpy as np
@@ -54,11 +54,20 @@ def byte_grams(text: bytes) -> np.ndarray:
     return out
 
 
-def word_keys(words: list[bytes]) -> np.ndarray:
+def word_keys(words: Collection[bytes]) -> np.ndarray:
     """Negative 64-bit hashes of words, so that they share a table with the grams."""
     return np.fromiter((xxhash.xxh3_64_intdigest(w) | _WORD_BIT for w in words), np.uint64, len(words)).view(np.int64)
 
 
+def count_grams(texts: list[bytes], together: int = 500) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams of the texts and their counts; grams are held plainly for a few texts at a time."""
+    parts = [np.unique(np.concatenate(list(map(byte_grams, texts[i : i + together]))), return_counts=True) for i in range(0, len(texts), together)]
+    if not parts:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return keys, np.bincount(at, np.concatenate([n for _, n in parts])).astype(np.int64)
+
+
 def _with_blocks(docs: DataFrame) -> DataFrame:
     file, start = F.input_file_name(), F.input_file_block_start()
     block = F.when(file != "", F.xxhash64(file, start)).otherwise(F.pmod(F.xxhash64("doc_id"), F.lit(HASHED_BLOCKS)))
@@ -72,9 +81,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, held = batch.column(3).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
         for block in np.unique(blocks):
             texts = {h: batch.column(1).filter(pa.array((blocks == block) & (held == h))).to_pylist() for h in (False, True)}
-            learned, other = (
-                np.unique(np.concatenate([np.empty(0, np.int64), *map(byte_grams, texts[h])]), return_counts=True) for h in (False, True)
-            )
+            learned, other = count_grams(texts[False]), count_grams(texts[True])
             words, new = (Counter(w for t in texts[h] for w in tokens(t)) for h in (False, True))
             unseen = [w for w in new if w not in words]
             keys = [learned[0], np.setdiff1d(other[0], learned[0], assume_unique=True), word_keys(list(words)), word_keys(unseen)]
@@ -205,17 +212,19 @@ def score_texts(docs: DataFrame) -> DataFrame:
     values = counts.filter("key >= 0").join(grams, "key").select("block", "key", "value").unionAll(common)
 
     def score(texts: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
-        values = values.drop_duplicates("key").sort_values("key")
-        keys, value = values["key"].to_numpy(), values["value"].to_numpy()
-        own = Counter(dict.fromkeys((w for t in texts["text"] for w in tokens(t)), 0))
-        own.update(w for t in texts["text"][~texts["held_out"]] for w in tokens(t))
-        words, seen = list(own), np.fromiter(own.values(), float, len(own))
-        sought = word_keys(words)
+        order = np.argsort(values["key"].to_numpy())
+        keys, value = values["key"].to_numpy()[order], values["value"].to_numpy()[order]
+        cost = dict.fromkeys((w for t in texts["text"] for w in tokens(t)), 0)
+        for text in texts["text"][~texts["held_out"]]:
+            for word in tokens(text):
+                cost[word] += 1
+        seen, sought = np.fromiter(cost.values(), float, len(cost)), word_keys(cost)
         at = np.minimum(np.searchsorted(keys, sought), max(len(keys) - 1, 0))
         seen = np.where(keys[at] == sought, value[at], seen) if len(keys) else seen
         below = log10(n + 0.5 * (known + 1)) if n else 0.0
         unseen = log10(0.5) - below
-        cost = dict(zip(words, np.where(seen > 0, np.log10(seen + 0.5) - below, unseen).tolist(), strict=True))
+        for word, x in zip(cost, np.where(seen > 0, np.log10(seen + 0.5) - below, unseen), strict=True):
+            cost[word] = float(x)
         out = []
         for text in texts["text"]:
             base = [cost[w] for w in tokens(text)]
