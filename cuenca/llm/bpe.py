@@ -28,7 +28,7 @@ PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-CACHED_PIECES = 600_000
+CACHED_PIECES = 150_000
 #: Children of a node of the segment tree: wide nodes make one min() of what would be four levels.
 FAN_OUT = 16
 _NONE = 1 << 62
