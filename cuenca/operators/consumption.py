@@ -113,7 +113,8 @@ def consumption_outlook(series: DataFrame, horizon: int = 6, min_points: int = 3
         F.col("last_period").cast("int").alias("last_period"),
         slope.alias("slope"),
         icpt.alias("intercept"),
-        F.greatest(F.lit(0.0), icpt + slope * (F.col("last_period") + horizon)).alias("outlook_m3"),
+        # greatest() skips NULL, so too few points must be ruled out here
+        F.when(ok, F.greatest(F.lit(0.0), icpt + slope * (F.col("last_period") + horizon))).alias("outlook_m3"),
     )
 
 

@@ -35,8 +35,10 @@ def feasibility_by_neighborhood(neighborhoods: DataFrame, zones_parsed: DataFram
         F.max(F.struct("area", "feasibility")).alias("_top"), F.sum("area").alias("covered")
     )
     area = neighborhoods.select("neighborhood_id", "geom", measures("geom")["area_m2"].alias("_area"))
+    share = F.try_divide(F.coalesce("covered", F.lit(0.0)), F.col("_area"))
     return area.join(per_nbhd, "neighborhood_id", "left").select(
         "neighborhood_id",
         F.col("_top.feasibility").cast("int").alias("feasibility"),
-        F.when(F.col("geom").isNotNull(), F.try_divide(F.coalesce("covered", F.lit(0.0)), F.col("_area"))).alias("covered_share"),
+        # summed areas can exceed the whole by a rounding error
+        F.when(F.col("geom").isNotNull(), F.when(share > 1, 1.0).otherwise(share)).alias("covered_share"),
     )

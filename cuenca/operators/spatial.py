@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 
 from cuenca.functions.geometry import bounding_box, contains_point_sql, oriented_rings
 
-# Upper bound on the cell -> candidates table broadcast to the point side. The
-# table is counted before it is broadcast; above the bound the join shuffles both
-# sides by cell and adaptive execution splits skewed cells.
-MAX_BROADCAST_VERTICES = 5_000_000
-
 
 def cell_of(v: F.Column, cell: float) -> F.Column:
     return F.floor(v / F.lit(cell)).cast("long")
@@ -33,20 +28,14 @@ def explode_cells(boxed: DataFrame, cell: float) -> DataFrame:
     )
 
 
-def _fits_broadcast(cells: DataFrame) -> bool:
-    """Whether the candidate table is small enough to send to every executor (one small aggregate)."""
-    total = cells.agg(F.sum(F.size(F.flatten(F.flatten(F.col("geom"))))).alias("v")).first()["v"]
-    return (total or 0) <= MAX_BROADCAST_VERTICES
-
-
 def locate_points(points: DataFrame, polygons: DataFrame, id_col: str, x: str = "x", y: str = "y", cell: float = 1000.0, out: str | None = None) -> DataFrame:
     """Adds the id of the polygon containing each point (even-odd rule), or NULL.
 
     Polygons are grouped per grid cell into one sorted candidate array; each point
     meets only its own cell's row, so the point side keeps exactly its rows and is
     never duplicated or regrouped. When several polygons contain a point the lowest
-    id wins. The candidate table is counted and broadcast when it fits, which also
-    keeps a hot spot of points from landing on one task.
+    id wins. Whether the candidate table is broadcast is left to Spark, which knows
+    its size when the query runs and splits a cell that holds a hot spot of points.
     """
     out = out or id_col
     polys = with_bbox(polygons.select(F.col(id_col).alias("_pid"), "geom").filter(F.col("geom").isNotNull()))
@@ -55,8 +44,6 @@ def locate_points(points: DataFrame, polygons: DataFrame, id_col: str, x: str =
         .groupBy(F.col("cx").alias("_cx"), F.col("cy").alias("_cy"))
         .agg(F.array_sort(F.collect_list(F.struct("_pid", "xmin", "ymin", "xmax", "ymax", "geom"))).alias("_cands"))
     )
-    if _fits_broadcast(cells.select(F.flatten(F.transform("_cands", lambda c: c["geom"])).alias("geom"))):
-        cells = F.broadcast(cells)
     keyed = points.withColumns({"_cx": cell_of(F.col(x), cell), "_cy": cell_of(F.col(y), cell)})
     joined = keyed.join(cells, ["_cx", "_cy"], "left")
     inside = contains_point_sql("_k.geom", x, y)

@@ -79,7 +79,7 @@ def test_overlay_areas_bounded_by_neighborhood_area(spark):
     overlay = geometry.overlay_neighborhood_zones(spark, root).groupBy("neighborhood_id").agg(F.sum("area_m2").alias("covered"))
     bad = overlay.join(areas, "neighborhood_id").filter(F.col("covered") > F.col("area_m2") + 0.01)
     assert bad.count() == 0
-    shares = geometry.feasibility_by_neighborhood(spark, root).filter((F.col("covered_share") < 0) | (F.col("covered_share") > 1.000001))
+    shares = geometry.feasibility_by_neighborhood(spark, root).filter((F.col("covered_share") < 0) | (F.col("covered_share") > 1))
     assert shares.count() == 0
 
 
