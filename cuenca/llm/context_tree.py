@@ -15,13 +15,13 @@ of just those. Counts and model grow with the corpus and stay distributed.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from math import log, log10, pi
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,8 @@ CUT = 3
 FOLDS, HELD_OUT = 5, 1
 #: Blocks for tables that don't come straight from files.
 HASHED_BLOCKS = 1024
+#: Rows of counts that a task hands back at a time.
+SENT_ROWS = 1 << 16
 #: The token that closes every text; no word contains white space.
 END = b"\n"
 _WORD_BIT = 1 << 63
@@ -54,18 +56,45 @@ def byte_grams(text: bytes) -> np.ndarray:
     return out
 
 
-def word_keys(words: Collection[bytes]) -> np.ndarray:
-    """Negative 64-bit hashes of words, so that they share a table with the grams."""
-    return np.fromiter((xxhash.xxh3_64_intdigest(w) | _WORD_BIT for w in words), np.uint64, len(words)).view(np.int64)
+def word_keys(text: bytes) -> np.ndarray:
+    """Negative 64-bit hashes of a text's tokens, so that they share a table with the grams."""
+    return np.array([xxhash.xxh3_64_intdigest(w) | _WORD_BIT for w in tokens(text)], np.uint64).view(np.int64)
 
 
-def count_grams(texts: list[bytes], together: int = 500) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct grams of the texts and their counts; grams are held plainly for a few texts at a time."""
-    parts = [np.unique(np.concatenate(list(map(byte_grams, texts[i : i + together]))), return_counts=True) for i in range(0, len(texts), together)]
-    if not parts:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(at, np.concatenate([n for _, n in parts])).astype(np.int64)
+def grams_and_words(text: bytes) -> np.ndarray:
+    return np.concatenate([byte_grams(text), word_keys(text)])
+
+
+def merge_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of all parts in order, each with the sum of its counts."""
+    keys, n = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+    if not len(keys):
+        return keys, n
+    order = np.argsort(keys, kind="stable")
+    keys, n = keys[order], n[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(n, first)
+
+
+def count_keys(texts: Iterable[bytes], keys_of: Callable[[bytes], np.ndarray], most: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of the texts and their counts.
+
+    About ``most`` keys (or those of one longer text) are held before they are counted, and
+    counts are merged whenever as many have gathered as are distinct so far.
+    """
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    plain, held = [], 0
+    for text in texts:
+        plain.append(keys_of(text))
+        held += len(plain[-1])
+        if held >= most:
+            found.append(np.unique(np.concatenate(plain), return_counts=True))
+            plain, held = [], 0
+            if sum(len(k) for k, _ in found[1:]) >= max(most, len(found[0][0])):
+                found = [merge_counts(found)]
+    if plain:
+        found.append(np.unique(np.concatenate(plain), return_counts=True))
+    return merge_counts(found)
 
 
 def _with_blocks(docs: DataFrame) -> DataFrame:
@@ -80,16 +109,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         blocks, held = batch.column(3).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
         for block in np.unique(blocks):
-            texts = {h: batch.column(1).filter(pa.array((blocks == block) & (held == h))).to_pylist() for h in (False, True)}
-            learned, other = count_grams(texts[False]), count_grams(texts[True])
-            words, new = (Counter(w for t in texts[h] for w in tokens(t)) for h in (False, True))
-            unseen = [w for w in new if w not in words]
-            keys = [learned[0], np.setdiff1d(other[0], learned[0], assume_unique=True), word_keys(list(words)), word_keys(unseen)]
-            counts = [learned[1], np.zeros(len(keys[1]), int), np.fromiter(words.values(), int, len(words)), np.zeros(len(unseen), int)]
-            key = np.concatenate(keys)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(key), block)), pa.array(key), pa.array(np.concatenate(counts).astype(np.int64))], ["block", "key", "n"]
-            )
+            of = lambda h: (t.as_py() for t in batch.column(1).filter(pa.array((blocks == block) & (held == h))))
+            (keys, n), (other, _) = (count_keys(of(h), grams_and_words) for h in (False, True))
+            other = np.setdiff1d(other, keys, assume_unique=True)
+            key, n = np.concatenate([keys, other]), np.concatenate([n, np.zeros(len(other), np.int64)])
+            for i in range(0, len(key), SENT_ROWS):
+                part = key[i : i + SENT_ROWS]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), block)), pa.array(part), pa.array(n[i : i + SENT_ROWS])], ["block", "key", "n"])
 
 
 def _log_gamma(x, ln):
@@ -211,30 +237,33 @@ def score_texts(docs: DataFrame) -> DataFrame:
     common = counts.filter("key < 0").join(words, "key").filter("total <> n").select("block", "key", F.col("total").cast("double").alias("value"))
     values = counts.filter("key >= 0").join(grams, "key").select("block", "key", "value").unionAll(common)
 
-    def score(texts: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
-        order = np.argsort(values["key"].to_numpy())
-        keys, value = values["key"].to_numpy()[order], values["value"].to_numpy()[order]
-        cost = dict.fromkeys((w for t in texts["text"] for w in tokens(t)), 0)
-        for text in texts["text"][~texts["held_out"]]:
-            for word in tokens(text):
-                cost[word] += 1
-        seen, sought = np.fromiter(cost.values(), float, len(cost)), word_keys(cost)
-        at = np.minimum(np.searchsorted(keys, sought), max(len(keys) - 1, 0))
-        seen = np.where(keys[at] == sought, value[at], seen) if len(keys) else seen
-        below = log10(n + 0.5 * (known + 1)) if n else 0.0
-        unseen = log10(0.5) - below
-        for word, x in zip(cost, np.where(seen > 0, np.log10(seen + 0.5) - below, unseen), strict=True):
-            cost[word] = float(x)
+    below = log10(n + 0.5 * (known + 1)) if n else 0.0
+    unseen = log10(0.5) - below
+
+    def score(texts: pa.Table, values: pa.Table) -> pa.Table:
+        keys, value = values["key"].to_numpy(), values["value"].to_numpy()
+        order = np.argsort(keys)
+        keys, value = keys[order], value[order]
+        grams = np.searchsorted(keys, 0)
+        # words are the negative keys; those of this block alone are counted here
+        own, times = count_keys((t.as_py() for t in texts["text"].filter(pc.invert(texts["held_out"]))), word_keys)
+        alone = ~np.isin(own, keys[:grams], assume_unique=True)
+        words, seen = np.concatenate([keys[:grams], own[alone]]), np.concatenate([value[:grams], times[alone]])
+        order = np.argsort(words)
+        words, cost = words[order], np.where(seen[order] > 0, np.log10(seen[order] + 0.5) - below, unseen)
+        keys, value = keys[grams:], value[grams:]
         out = []
         for text in texts["text"]:
-            base = [cost[w] for w in tokens(text)]
+            text = text.as_py()
+            sought = word_keys(text)
+            at = np.searchsorted(words, sought)
+            at[at == len(words)] = 0
+            base = np.where(words[at] == sought, cost[at], unseen) if len(words) else np.full(len(sought), unseen)
             model = value[np.searchsorted(keys, np.sort(byte_grams(text)))].sum()
-            out.append((len(base), len(base) - base.count(unseen), sum(base), model, -model / log10(2) / (len(text) + 1)))
-        scored = pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score", "bits_per_byte"])
-        found = pd.concat([texts[["doc_id", "held_out"]].reset_index(drop=True), scored], axis=1)
-        found.insert(4, "train_tokens", n)
-        return found
+            out.append((len(base), np.count_nonzero(base != unseen), n, base.sum(), model, -model / log10(2) / (len(text) + 1)))
+        scored = [pa.array(c) for c in zip(*out, strict=True)]
+        return pa.table([texts["doc_id"], texts["held_out"], *scored], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
-    return rows.groupBy("block").cogroup(values.groupBy("block")).applyInPandas(score, schema)
+    return rows.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(score, schema)
