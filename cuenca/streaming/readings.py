@@ -1,21 +1,24 @@
 """Clean readings and consumption totals maintained from a stream of raw readings.
 
 Raw readings arrive as append-only files in load order. Each micro-batch is
-reduced to its newest passing version per reading_id and upserted into the clean
-table by year; rule-breaking rows go to the quarantine table, one folder per
-batch so a replayed batch overwrites its own output. Progress lives in the
-stream checkpoint, so a stopped job resumes with nothing lost or applied twice.
+reduced to its newest passing version per reading_id and appended to the clean
+table, where the newest version of a reading counts; rule-breaking rows go to the
+quarantine table. Every batch has its own folder, so a replayed one replaces its
+own output. Progress lives in the stream checkpoint, which belongs to the tables:
+a stopped job resumes with nothing lost or applied twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuenca.operators import cleaning
 from cuenca.operators.consumption import consumption_by_bimester
 from cuenca.schemas import CLEAN_READINGS, RAW
-from cuenca.streaming.upsert import replace_keys, table_exists, upsert_latest
+from cuenca.streaming.upsert import read_newest, write_batch
 
 CLEAN_COLUMNS = [f.name for f in CLEAN_READINGS.fields]
 TOTAL_KEYS = ["neighborhood_id", "year", "bimester"]
@@ -30,59 +33,49 @@ def write_rejects(batch: DataFrame, path: str, batch_id: int) -> None:
     rejects = batch.dropDuplicates(["reading_id", "loaded_at"]).withColumn("reason", cleaning.reading_reject_reason()).filter(
         F.col("reason").isNotNull()
     )
-    rejects.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+    write_batch(rejects, path, batch_id)
 
 
 def upsert_clean_readings(spark: SparkSession, table: str, raw_batch: DataFrame) -> None:
     """Merge raw readings into the clean table at ``table``: rules applied, newest version per reading_id winning."""
-    upsert_latest(spark, table, batch_updates(raw_batch), ["reading_id"], "loaded_at", "year")
+    write_batch(batch_updates(raw_batch), table, f"load-{uuid.uuid4().hex[:12]}")
 
 
 def read_clean(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).withColumn("year", F.col("year").cast("int")).select(*CLEAN_COLUMNS)
+    return read_newest(spark, table, ["reading_id"], "loaded_at").select(*CLEAN_COLUMNS)
 
 
-def refresh_totals(spark: SparkSession, clean_table: str, totals_table: str, touched: DataFrame) -> None:
-    """Recompute bimester totals for the touched (neighborhood, year, bimester) keys from the clean table.
+def refresh_totals(spark: SparkSession, clean_table: str, totals_table: str, batch_id: int) -> None:
+    """Recompute the bimester totals that a batch of the clean table touches.
 
-    A touched key left with no clean reading is dropped, since the rewritten year
-    partition no longer holds it.
+    Those are the totals of every stored version of the batch's readings, so a
+    correction moves its litres from the old total to the new one, also when the
+    batch is replayed. A total left without readings is stored as gone.
     """
-    keys = touched.filter(F.col("neighborhood_id").isNotNull()).select(*TOTAL_KEYS).distinct()
-    rows = read_clean(spark, clean_table).join(keys, TOTAL_KEYS, "left_semi")
-    fresh = consumption_by_bimester(rows)
-    if table_exists(spark, totals_table):
-        existing = spark.read.parquet(totals_table).select(*fresh.columns)
-        existing = existing.join(F.broadcast(keys.select("year").distinct()), "year", "left_semi")
-        kept = existing.join(keys, TOTAL_KEYS, "left_anti")
-        merged = kept.unionByName(fresh).checkpoint(eager=True)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(totals_table)
-    else:
-        replace_keys(spark, totals_table, fresh, TOTAL_KEYS, "year")
+    versions = spark.read.parquet(clean_table)
+    batch = versions.filter(F.col("batch").cast("string") == str(batch_id)).select("reading_id")
+    keys = versions.join(batch, "reading_id", "left_semi").filter(F.col("neighborhood_id").isNotNull()).select(*TOTAL_KEYS).distinct()
+    totals = consumption_by_bimester(read_clean(spark, clean_table).join(keys, TOTAL_KEYS, "left_semi"))
+    write_batch(keys.join(totals.withColumn("gone", F.lit(False)), TOTAL_KEYS, "left").fillna(True, ["gone"]), totals_table, batch_id)
+
+
+def read_totals(spark: SparkSession, totals_table: str) -> DataFrame:
+    return read_newest(spark, totals_table, TOTAL_KEYS, "batch").filter(~F.col("gone")).drop("gone")
 
 
 def run_clean_readings_stream(
-    spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str, totals: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str, totals: str | None = None, files_per_batch: int = 1000
 ) -> None:
     """Consume every file now in ``source`` and stop; call again later to resume from ``checkpoint``.
 
-    With ``totals`` the per-(neighborhood, bimester) consumption totals are kept
-    current too: the keys of both the replaced and the new version of each
-    reading are recomputed, so a correction moves its litres rather than adding them.
+    With ``totals`` the consumption totals per neighborhood and bimester are kept current too.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_rejects(batch, quarantine, batch_id)
-        updates = batch_updates(batch).checkpoint(eager=True)
-        old_keys = None
-        if totals and table_exists(spark, table):
-            old_keys = read_clean(spark, table).join(updates.select("reading_id"), "reading_id", "left_semi").select(*TOTAL_KEYS).checkpoint(eager=True)
-        upsert_latest(spark, table, updates, ["reading_id"], "loaded_at", "year")
+        write_batch(batch_updates(batch), table, batch_id)
         if totals:
-            touched = updates.select(*TOTAL_KEYS)
-            if old_keys is not None:
-                touched = touched.unionByName(old_keys)
-            refresh_totals(spark, table, totals, touched)
+            refresh_totals(spark, table, totals, batch_id)
 
     stream = spark.readStream.schema(RAW["readings"]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     query = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

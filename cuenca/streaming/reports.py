@@ -15,7 +15,7 @@ from cuenca.functions.dates import utc_date, utc_hour
 from cuenca.operators.cleaning import canonical_category
 from cuenca.operators.reports import clean_reports
 from cuenca.schemas import RAW
-from cuenca.streaming.upsert import replace_keys
+from cuenca.streaming.upsert import read_newest, write_batch
 
 
 def _new_reports(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
@@ -23,7 +23,7 @@ def _new_reports(spark: SparkSession, source: str, files_per_batch: int) -> Data
     return stream.dropDuplicates(["report_id"])
 
 
-def run_clean_reports_stream(spark: SparkSession, source: str, neighborhoods: DataFrame, table: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def run_clean_reports_stream(spark: SparkSession, source: str, neighborhoods: DataFrame, table: str, checkpoint: str, files_per_batch: int = 1000) -> None:
     """Append each batch's first-seen reports, cleaned and placed, to the clean table; stop when caught up.
 
     Output is partitioned by (year, batch): a replayed batch overwrites exactly the
@@ -49,12 +49,12 @@ def read_clean_reports(spark: SparkSession, table: str, columns: list[str]) -> D
     return spark.read.parquet(table).select(*columns)
 
 
-def run_hourly_counts_stream(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def run_hourly_counts_stream(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1000) -> None:
     """Hourly distinct-report counts per category, updated in the sink whenever late reports change an hour.
 
     The aggregation runs in update mode with no watermark: its state is one count
     per (hour, category), small and bounded by time, and every changed count is
-    written over its previous value in the sink.
+    appended to the sink, where the newest one counts.
     """
     counts = (
         _new_reports(spark, source, files_per_batch)
@@ -63,8 +63,7 @@ def run_hourly_counts_stream(spark: SparkSession, source: str, table: str, check
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("year", F.year(utc_date(F.col("window_start"))))
-        replace_keys(spark, table, rows, ["window_start", "category"], "year")
+        write_batch(batch, table, batch_id)
 
     query = (
         counts.writeStream.outputMode("update")
@@ -74,3 +73,7 @@ def run_hourly_counts_stream(spark: SparkSession, source: str, table: str, check
         .start()
     )
     query.awaitTermination()
+
+
+def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
+    return read_newest(spark, table, ["window_start", "category"], "batch").select("window_start", "category", "reports")

@@ -1,68 +1,31 @@
-"""Keyed upserts into partitioned Parquet tables.
+"""Tables kept as appended batches, in which the newest version of each key counts.
 
-Parquet has no row-level update, so an upsert rewrites only the partitions that
-hold a touched key: the touched partitions are read, merged with the new rows,
-materialised with a reliable checkpoint (which also lets the job overwrite the
-folder it read from), and written back with dynamic partition overwrite. Re-running
-the same upsert gives the same table, which is what makes replayed micro-batches
-harmless.
+Every batch is written to a folder of its own and touches no other. So a batch
+costs its own size however large the table is, a replayed batch replaces only
+itself, and a write that breaks off loses nothing stored before. Readers keep the
+newest version of each key; ``compact`` starts a new table from those versions
+once old ones have piled up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
+from cuenca.operators.cleaning import latest_per_key
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+#: Name of the batch that a compacted table starts with; it sorts before all others.
+FIRST = -1
 
 
-def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, key: list[str], order: str, partition: str) -> None:
-    """Merge ``updates`` into the table at ``path``: per key the row with the largest ``order`` wins.
+def write_batch(rows: DataFrame, path: str, batch: int | str) -> None:
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")
 
-    Only the ``partition`` values holding an updated key (before or after the
-    merge) are rewritten; a key whose newest version moved to another partition is
-    removed from its old one. Empty updates leave the table unchanged.
-    """
-    columns = updates.columns
-    if not table_exists(spark, path):
-        fresh = updates.withColumn("_rn", F.row_number().over(Window.partitionBy(*key).orderBy(F.col(order).desc()))).filter("_rn = 1").drop("_rn")
-        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
-        return
-    existing = spark.read.parquet(path).select(*columns)
-    touched_old = existing.join(updates.select(*key).distinct(), key, "left_semi")
-    parts = touched_old.select(partition).unionByName(updates.select(partition)).distinct()
-    in_parts = existing.join(F.broadcast(parts), partition, "left_semi")
-    merged = in_parts.unionByName(updates.select(*columns))
-    latest = merged.withColumn("_rn", F.row_number().over(Window.partitionBy(*key).orderBy(F.col(order).desc()))).filter("_rn = 1").drop("_rn")
-    # keep every touched partition in the output, even one left empty, by writing its
-    # surviving rows; a partition can only empty out when all its keys moved away
-    materialised = latest.checkpoint(eager=True)
-    materialised.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
 
+def read_newest(spark: SparkSession, path: str, key: list[str], order: str) -> DataFrame:
+    """Per key the row with the largest ``order``, which may be the column ``batch`` itself."""
+    return latest_per_key(spark.read.parquet(path), key, order).drop("batch")
 
-def replace_keys(spark: SparkSession, path: str, rows: DataFrame, key: list[str], partition: str | None = None) -> None:
-    """Replace the rows of the given keys in a table (or create it); other rows stay as they are."""
-    columns = rows.columns
-    if not table_exists(spark, path):
-        writer = rows.write.mode("overwrite")
-        if partition:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition)
-        writer.parquet(path)
-        return
-    existing = spark.read.parquet(path).select(*columns)
-    if partition:
-        parts = rows.select(partition).distinct()
-        existing = existing.join(F.broadcast(parts), partition, "left_semi")
-    kept = existing.join(rows.select(*key), key, "left_anti")
-    merged = kept.unionByName(rows).checkpoint(eager=True)
-    writer = merged.write.mode("overwrite")
-    if partition:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition)
-    writer.parquet(path)
+
+def compact(spark: SparkSession, path: str, key: list[str], order: str, into: str) -> None:
+    """Write the newest versions as the first batch of a new table; the old table stays as it is."""
+    write_batch(read_newest(spark, path, key, order), into, FIRST)
