@@ -107,9 +107,11 @@ class BytePairCodec:
         return [x for x in ids if x >= 0]
 
     def _pieces(self, text: str) -> bytes:
-        """Cut a text into pieces and encode each."""
-        out, cache = [], self.cache
-        for piece in self.pieces(text):
+        """Cut a text into pieces and encode each; a text of one piece is for the caller to remember."""
+        out, cache, pieces = [], self.cache, self.pieces(text)
+        if len(pieces) == 1 and text not in cache:
+            return np.array(self.merge_piece(text.encode()), np.uint32).tobytes()
+        for piece in pieces:
             packed = cache.get(piece)
             if packed is None:
                 packed = np.array(self.merge_piece(piece.encode()), np.uint32).tobytes()
