@@ -14,6 +14,7 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from functools import partial
 from itertools import islice, pairwise
 
@@ -32,6 +33,7 @@ CACHED_PIECES = 600_000
 #: Children of a node of the segment tree: wide nodes make one min() of what would be four levels.
 FAN_OUT = 16
 _NONE = 1 << 62
+_NO_MERGE = (_NONE, -1)
 _LOOSE_SPACE = re.compile(r" (?!\S)").search
 
 
@@ -72,8 +74,10 @@ class BytePairCodec:
 
     def merge_piece(self, data: bytes) -> list[int]:
         """Merge the leftmost pair of lowest rank until none is left."""
-        ids = [self.byte_ids[b] for b in data]
+        ids = list(map(self.byte_ids.__getitem__, data))
         n, find = len(ids), self.merges.get
+        if n <= FAN_OUT:
+            return self._merge_in_one_node(ids)
         # a key is rank * 2^32 + position, so the smallest is the leftmost pair of the lowest rank
         keys = [found[0] | i if (found := find(a << 20 | b)) else _NONE for i, (a, b) in enumerate(pairwise(ids))]
         levels = [keys]
@@ -106,15 +110,27 @@ class BytePairCodec:
                         above[at] = min(below[at * FAN_OUT : (at + 1) * FAN_OUT])
         return [x for x in ids if x >= 0]
 
+    def _merge_in_one_node(self, ids: list[int]) -> list[int]:
+        """The same merges where the tree is a single node: its ranks close up, so places need no links."""
+        find = self.merges.get
+        ranks = [find(a << 20 | b, _NO_MERGE)[0] for a, b in pairwise(ids)]
+        while ranks and (best := min(ranks)) != _NONE:
+            i = ranks.index(best)
+            merged = ids[i] = find(ids[i] << 20 | ids[i + 1])[1]
+            del ids[i + 1], ranks[i]
+            if i < len(ranks):
+                ranks[i] = find(merged << 20 | ids[i + 1], _NO_MERGE)[0]
+            if i:
+                ranks[i - 1] = find(ids[i - 1] << 20 | merged, _NO_MERGE)[0]
+        return ids
+
     def _pieces(self, text: str) -> bytes:
-        """Cut a text into pieces and encode each; a text of one piece is for the caller to remember."""
-        out, cache, pieces = [], self.cache, self.pieces(text)
-        if len(pieces) == 1 and text not in cache:
-            return np.array(self.merge_piece(text.encode()), np.uint32).tobytes()
-        for piece in pieces:
+        """Cut a text into pieces and encode each."""
+        out, cache = [], self.cache
+        for piece in self.pieces(text):
             packed = cache.get(piece)
             if packed is None:
-                packed = np.array(self.merge_piece(piece.encode()), np.uint32).tobytes()
+                packed = array("I", self.merge_piece(piece.encode())).tobytes()
                 remember(cache, piece, packed)
             out.append(packed)
         return b"".join(out)
