@@ -11,7 +11,9 @@ from cuenca.operators.quality import polygon_issues
 from cuenca.operators.quantiles import quantile_classes
 from cuenca.operators.spatial import in_viewport, overlay_areas, shared_borders
 from cuenca.plans import inputs as I
+from cuenca.session import work_dir
 from cuenca.sources.geojson import feature_text
+from cuenca.sources.sinks import export_layer, publish_table
 
 
 def measure_polygons(spark: SparkSession, root: str) -> DataFrame:
@@ -22,9 +24,6 @@ def measure_polygons(spark: SparkSession, root: str) -> DataFrame:
 
 def load_zone_boundaries(spark: SparkSession, root: str) -> DataFrame:
     """Zones parsed into polygon geometry; rejects are written with their reason."""
-    from cuenca.session import work_dir
-    from cuenca.sources.sinks import publish_table
-
     z = I.zones(spark, root)
     base = work_dir(spark, "load_zone_boundaries")
     publish_table(z.filter(F.col("reason").isNotNull()).select("zone_id", "reason"), f"{base}/rejected")
@@ -68,30 +67,43 @@ def features_in_viewport(spark: SparkSession, root: str, box: tuple[float, float
     return in_viewport(boxed, *box)
 
 
-def availability_map(spark: SparkSession, root: str) -> DataFrame:
-    """Availability layer: geometry, availability and its citywide quantile class."""
+def write_map(layer: DataFrame, path: str) -> DataFrame:
+    """Stores a layer as a table and as one GeoJSON Feature per line under ``path``; returns the stored table."""
+    publish_table(layer, f"{path}/table")
+    stored = layer.sparkSession.read.parquet(f"{path}/table")
+    props = F.struct(*[c for c in stored.columns if c != "geom"])
+    export_layer(stored.select(feature_text(F.col("geom"), props).alias("feature")), f"{path}/layer.geojsonl")
+    return stored
+
+
+def availability_layer(spark: SparkSession, root: str) -> DataFrame:
     nb = I.neighborhoods(spark, root).filter(F.col("geom").isNotNull()).select("neighborhood_id", "geom")
     layer = nb.join(I.supply(spark, root).select("neighborhood_id", "availability"), "neighborhood_id", "left")
     return quantile_classes(layer, "availability", 5).select("neighborhood_id", "geom", "availability", "class")
 
 
+def availability_map(spark: SparkSession, root: str) -> DataFrame:
+    """Availability layer: geometry, availability and its citywide quantile class."""
+    return write_map(availability_layer(spark, root), work_dir(spark, "availability_map"))
+
+
 def consumption_map(spark: SparkSession, root: str) -> DataFrame:
     """Residential consumption layer: geometry, average bimonthly m3 and its quantile class."""
     nb = I.neighborhoods(spark, root).filter(F.col("geom").isNotNull()).select("neighborhood_id", "geom")
     layer = nb.join(I.avg_residential(spark, root).select("neighborhood_id", F.col("avg_m3").alias("value")), "neighborhood_id", "left")
-    return quantile_classes(layer, "value", 5).select("neighborhood_id", "geom", "value", "class")
+    return write_map(quantile_classes(layer, "value", 5).select("neighborhood_id", "geom", "value", "class"), work_dir(spark, "consumption_map"))
 
 
 def feasibility_map(spark: SparkSession, root: str) -> DataFrame:
     """Feasibility layer: geometry, dominant class and coverage."""
     nb = I.neighborhoods(spark, root).filter(F.col("geom").isNotNull()).select("neighborhood_id", "name", "municipality_id", "geom")
-    return nb.join(I.feasibility(spark, root), "neighborhood_id", "left")
+    return write_map(nb.join(I.feasibility(spark, root), "neighborhood_id", "left"), work_dir(spark, "feasibility_map"))
 
 
 def availability_features(spark: SparkSession, root: str) -> DataFrame:
     """The availability layer as GeoJSON Feature text per neighborhood."""
     nb = I.neighborhoods(spark, root).filter(F.col("geom").isNotNull())
-    layer = availability_map(spark, root).select("neighborhood_id", "availability", "class")
+    layer = availability_layer(spark, root).select("neighborhood_id", "availability", "class")
     joined = nb.join(layer, "neighborhood_id", "left")
     props = F.struct("neighborhood_id", "name", "municipality_id", "availability", "class")
     return joined.select("neighborhood_id", feature_text(F.col("geom"), props).alias("feature"))
@@ -99,9 +111,6 @@ def availability_features(spark: SparkSession, root: str) -> DataFrame:
 
 def export_geojson_layer(spark: SparkSession, root: str) -> DataFrame:
     """Writes the availability layer as one GeoJSON Feature per line and returns the features written."""
-    from cuenca.session import work_dir
-    from cuenca.sources.sinks import export_layer, publish_table
-
     feats = availability_features(spark, root)
     base = work_dir(spark, "export_geojson_layer")
     publish_table(feats, f"{base}/features")
