@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cuenca.llm.batches import map_texts
 from cuenca.llm.bpe import BroadcastText, codec_of, vocabulary_path
+from cuenca.session import shared_dir
 
 #: Lengths per block of the two-level suffix sums; no task sorts more than one block of lengths.
 BLOCK = 4096
@@ -45,7 +46,9 @@ def totals_by_limit(histogram: DataFrame) -> DataFrame:
     limit among document lengths, so the q-quantile is the least limit whose
     share_fitting reaches q. An empty histogram gives no rows.
     """
-    rows = histogram.select(
+    shared_dir(histogram.sparkSession)
+    # read twice below: without a checkpoint, every text would be encoded twice
+    rows = histogram.checkpoint().select(
         "n_tokens", "n_docs", (F.col("n_tokens") * F.col("n_docs")).alias("tokens"), F.expr(f"n_tokens div {BLOCK}").alias("block")
     )
     blocks = rows.groupBy("block").agg(F.sum("n_docs").alias("block_docs"), F.sum("tokens").alias("block_tokens"))
