@@ -3,8 +3,8 @@
 A ``geom`` is ``array<array<array<struct<x, y>>>>``: polygons, each a list of
 rings (the first the shell, later ones holes), each ring a list of vertices.
 Winding may be either way per ring. Everything here stays inside the JVM as
-``transform`` / ``aggregate`` / ``filter`` over the arrays, so it runs in
-whole-stage code generation with no Python worker.
+``transform`` / ``aggregate`` / ``filter`` over the arrays, with no Python worker.
+Spark interprets these functions rather than generating code for them.
 """
 
 from __future__ import annotations
@@ -109,19 +109,14 @@ def contains_point_sql(geom: str, px: str, py: str) -> str:
     return f"CASE WHEN {geom} IS NULL OR {px} IS NULL OR {py} IS NULL THEN false ELSE {count} % 2 = 1 END"
 
 
-def contains_point(geom: str, px: str, py: str) -> Column:
-    """Column form of ``contains_point_sql`` for column names."""
-    return F.expr(contains_point_sql(geom, px, py))
-
-
-def oriented_rings(geom: str = "geom") -> Column:
-    """Rings of all polygons, flattened, with shells counter-clockwise and holes clockwise.
+def oriented_rings_sql(geom: str) -> str:
+    """SQL for the rings of all polygons, flattened, with shells counter-clockwise and holes clockwise.
 
     With that orientation the signed areas of the rings add up to the region's area,
-    which is what polygon clipping needs.
+    which is what an overlay needs.
     """
     ring = _ring_moments_inline("_r")
-    return F.expr(
+    return (
         f"flatten(transform({geom}, _p -> transform(_p, (_r, _j) -> "
         f"CASE WHEN ({ring}).c * CASE WHEN _j = 0 THEN 1 ELSE -1 END < 0 THEN reverse(_r) ELSE _r END)))"
     )

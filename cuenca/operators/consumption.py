@@ -128,6 +128,46 @@ def seasonal_profile(clean: DataFrame) -> DataFrame:
     )
 
 
+def consumption_anomalies(clean: DataFrame, factor: int = 2) -> DataFrame:
+    """Bimesters whose residential total is over ``factor`` times the neighborhood's seasonal profile, or under its ``factor``-th part.
+
+    The profile is the mean total of that bimester of the year over the years that have
+    one. Whole litres are compared, so a total of exactly ``factor`` times it is no anomaly.
+    """
+    season = Window.partitionBy("neighborhood_id", "bimester")
+    years, litres = F.count(F.lit(1)).over(season), F.sum("litres").over(season)
+    return (
+        residential_litres_by_bimester(clean).withColumns({"_years": years, "_all": litres, "_scaled": F.col("litres") * years})
+        .filter((F.col("_scaled") > factor * F.col("_all")) | (factor * F.col("_scaled") < F.col("_all")))
+        .select(
+            "neighborhood_id", "year", "bimester", _m3(F.col("litres")).alias("total_m3"),
+            (F.col("_all").cast("double") / (F.col("_years") * 1000)).alias("profile_m3"),
+            (F.col("_scaled").cast("double") / F.col("_all")).alias("ratio"),
+        )
+    )
+
+
+def outlook_backtest(series: DataFrame, horizon: int = 6, min_points: int = 3) -> DataFrame:
+    """Mean absolute error of past outlooks per neighborhood, and of simply repeating the value ``horizon`` bimesters earlier.
+
+    Every bimester with ``min_points`` points so far and a point ``horizon`` later is an
+    origin; its line is fitted to the points up to it alone.
+    """
+    order = Window.partitionBy("neighborhood_id").orderBy("period")
+    past = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fitted = F.regr_intercept("total_m3", "period").over(past) + F.regr_slope("total_m3", "period").over(past) * (F.col("period") + horizon)
+    origins = series.filter(F.col("total_m3").isNotNull()).select(
+        "neighborhood_id", "total_m3", F.count(F.lit(1)).over(past).alias("_n"),
+        F.greatest(F.lit(0.0), fitted).alias("_forecast"),
+        F.first("total_m3").over(order.rangeBetween(horizon, horizon)).alias("_actual"),
+    ).filter((F.col("_n") >= min_points) & F.col("_actual").isNotNull())
+    return origins.groupBy("neighborhood_id").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.avg(F.abs(F.col("_actual") - F.col("_forecast"))).alias("mae_m3"),
+        F.avg(F.abs(F.col("_actual") - F.col("total_m3"))).alias("naive_mae_m3"),
+    )
+
+
 def yearly_municipality_trend(clean: DataFrame, neighborhoods: DataFrame) -> DataFrame:
     """Yearly m3 per municipality and its relative change from the previous calendar year."""
     per_nbhd = (

@@ -132,3 +132,41 @@ def hourly_counts(reports: DataFrame) -> DataFrame:
         .groupBy(utc_hour(F.col("reported_at")).alias("window_start"), canonical_category(other="unknown").alias("category"))
         .agg(F.count(F.lit(1)).alias("reports"))
     )
+
+
+def supply_outages(placed: DataFrame, quiet_hours: int = 72) -> DataFrame:
+    """Outages per neighborhood: no-supply reports with no more than ``quiet_hours`` between one and the next.
+
+    ``placed`` has neighborhood_id and reported_at. Reports of one UTC day always belong
+    together, so they are merged first and a busy neighborhood sorts days, not reports.
+    """
+    days = placed.filter(F.col("neighborhood_id").isNotNull()).groupBy("neighborhood_id", utc_date(F.col("reported_at")).alias("_day")).agg(
+        F.min("reported_at").alias("_from"), F.max("reported_at").alias("_to"), F.count(F.lit(1)).alias("_n")
+    )
+    order = Window.partitionBy("neighborhood_id").orderBy("_day")
+    gap = F.unix_micros("_from") - F.unix_micros(F.lag("_to").over(order))
+    begins = F.when(gap > quiet_hours * 3_600_000_000, 1).otherwise(0)
+    return (
+        days.withColumn("_begins", begins).withColumn("_outage", F.sum("_begins").over(order))
+        .groupBy("neighborhood_id", "_outage")
+        .agg(F.min("_from").alias("started_at"), F.max("_to").alias("last_reported_at"), F.sum("_n").alias("reports"), F.count(F.lit(1)).alias("report_days"))
+        .drop("_outage")
+    )
+
+
+def shortages_by_drought_level(placed: DataFrame, neighborhoods: DataFrame, drought: DataFrame) -> DataFrame:
+    """No-supply reports per municipality and drought level, in all months at that level and per month.
+
+    ``placed`` holds the no-supply reports with their neighborhood, ``drought`` clean
+    observations of the municipalities wanted. A month without a known level has no row to join.
+    """
+    day = utc_date(F.col("reported_at"))
+    counted = placed.groupBy("neighborhood_id", (F.year(day) * 12 + F.month(day) - 1).alias("month_index")).agg(F.count(F.lit(1)).alias("_n"))
+    per_month = counted.join(neighborhoods.select("neighborhood_id", "municipality_id"), "neighborhood_id").groupBy("municipality_id", "month_index").agg(F.sum("_n").alias("_n"))
+    levels = drought.filter(F.col("level").isNotNull()).groupBy("municipality_id", "month_index").agg(F.max_by("level", "observed_on").alias("level"))
+    return (
+        levels.join(per_month, ["municipality_id", "month_index"], "left")
+        .groupBy("municipality_id", "level")
+        .agg(F.count(F.lit(1)).alias("months"), F.coalesce(F.sum("_n"), F.lit(0)).alias("no_supply"))
+        .withColumn("per_month", F.col("no_supply") / F.col("months"))
+    )

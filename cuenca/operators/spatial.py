@@ -10,7 +10,7 @@ its bounding boxes' intersection, so no distinct over geometry is ever needed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuenca.functions.geometry import bounding_box, contains_point_sql, oriented_rings
+from cuenca.functions.geometry import bounding_box, contains_point_sql, oriented_rings_sql
 
 
 def cell_of(v: F.Column, cell: float) -> F.Column:
@@ -61,16 +61,12 @@ def locate_points(points: DataFrame, polygons: DataFrame, id_col: str, x: str =
 def candidate_pairs(left: DataFrame, right: DataFrame, cell: float, strict: bool = True) -> DataFrame:
     """Pairs (l_id, r_id) of polygons whose bounding boxes overlap (with positive area when ``strict``).
 
-    Inputs hold ``id`` and ``geom``. Each pair is emitted once, in the cell holding
-    the lower-left corner of the boxes' intersection.
+    Inputs hold ``id``, ``geom`` and whatever else the pair should carry. Each pair is
+    emitted once, in the cell holding the lower-left corner of the boxes' intersection.
     """
     def side(df: DataFrame, p: str) -> DataFrame:
         boxed = with_bbox(df.filter(F.col("geom").isNotNull()))
-        cells = explode_cells(boxed, cell)
-        return cells.select(
-            F.col("id").alias(f"{p}_id"), F.col("geom").alias(f"{p}_geom"),
-            *[F.col(c).alias(f"{p}_{c}") for c in ("xmin", "ymin", "xmax", "ymax")], "cx", "cy",
-        )
+        return explode_cells(boxed, cell).select(*[F.col(c).alias(f"{p}_{c}") for c in boxed.columns], "cx", "cy")
 
     a, b = side(left, "l"), side(right, "r")
     lt = (lambda u, v: u < v) if strict else (lambda u, v: u <= v)
@@ -84,112 +80,47 @@ def candidate_pairs(left: DataFrame, right: DataFrame, cell: float, strict: bool
     return a.join(b, ["cx", "cy"]).filter(overlap & corner).drop("cx", "cy")
 
 
-def _intersection_area_udf():
-    import numpy as np
-    import pandas as pd
-
-    def clip(poly: list, a, b) -> list:
-        """Sutherland-Hodgman: keep the part of a closed polyline left of the directed line a->b."""
-        out = []
-        n = len(poly)
-        if n == 0:
-            return out
-        ax, ay = a
-        bx, by = b
-        ex, ey = bx - ax, by - ay
-
-        def side(p):
-            return ex * (p[1] - ay) - ey * (p[0] - ax)
-
-        prev = poly[-1]
-        sp = side(prev)
-        for cur in poly:
-            sc = side(cur)
-            if sc >= 0:
-                if sp < 0:
-                    t = sp / (sp - sc)
-                    out.append((prev[0] + t * (cur[0] - prev[0]), prev[1] + t * (cur[1] - prev[1])))
-                out.append(cur)
-            elif sp >= 0:
-                t = sp / (sp - sc)
-                out.append((prev[0] + t * (cur[0] - prev[0]), prev[1] + t * (cur[1] - prev[1])))
-            prev, sp = cur, sc
-        return out
-
-    def signed_area(poly: list) -> float:
-        if len(poly) < 3:
-            return 0.0
-        p = np.asarray(poly)
-        x, y = p[:, 0], p[:, 1]
-        return 0.5 * float(np.dot(x, np.roll(y, -1)) - np.dot(np.roll(x, -1), y))
-
-    def rings_of(xs, ys, ox, oy) -> list:
-        rings = []
-        for rx, ry in zip(xs, ys):
-            pts = list(zip((np.asarray(rx) - ox).tolist(), (np.asarray(ry) - oy).tolist()))
-            if len(pts) > 1 and pts[0] == pts[-1]:
-                pts = pts[:-1]
-            if len(pts) >= 3:
-                rings.append(pts)
-        return rings
-
-    def pair_area(axs, ays, bxs, bys) -> float:
-        ox = min(float(np.min(r)) for r in axs)
-        oy = min(float(np.min(r)) for r in ays)
-        ra, rb = rings_of(axs, ays, ox, oy), rings_of(bxs, bys, ox, oy)
-        total = 0.0
-        for ring in ra:
-            p0 = ring[0]
-            for i in range(1, len(ring) - 1):
-                tri = [p0, ring[i], ring[i + 1]]
-                s = signed_area(tri)
-                if s == 0:
-                    continue
-                if s < 0:
-                    tri = [tri[0], tri[2], tri[1]]
-                inner = 0.0
-                for sub in rb:
-                    piece = sub
-                    for k in range(3):
-                        piece = clip(piece, tri[k], tri[(k + 1) % 3])
-                        if not piece:
-                            break
-                    inner += signed_area(piece)
-                total += inner if s > 0 else -inner
-        return total
-
-    def intersection_areas(batches):
-        for pdf in batches:
-            areas = [pair_area(a, b, c, d) for a, b, c, d in zip(pdf["l_xs"], pdf["l_ys"], pdf["r_xs"], pdf["r_ys"])]
-            yield pd.DataFrame({"l_id": pdf["l_id"], "r_id": pdf["r_id"], "area_m2": pd.Series(areas, dtype="float64")})
-
-    return intersection_areas
+def _slanted_edges(geom: str) -> F.Column:
+    """Every edge of a region that isn't vertical: its x range, the height at x0, the slope, and 1 if the region lies below it, else -1."""
+    a, b = "_r[_i]", "_r[(_i + 1) % size(_r)]"
+    edge = f"""CASE WHEN {a}.x > {b}.x
+        THEN named_struct('x0', {b}.x, 'x1', {a}.x, 'y0', {b}.y, 'slope', ({a}.y - {b}.y) / ({a}.x - {b}.x), 'side', 1)
+        WHEN {a}.x < {b}.x
+        THEN named_struct('x0', {a}.x, 'x1', {b}.x, 'y0', {a}.y, 'slope', ({b}.y - {a}.y) / ({b}.x - {a}.x), 'side', -1) END"""
+    rings = oriented_rings_sql(geom)
+    return F.expr(f"array_compact(flatten(transform(filter({rings}, _r -> size(_r) >= 3), _r -> transform(sequence(0, size(_r) - 1), _i -> {edge}))))")
 
 
 def overlay_areas(left: DataFrame, right: DataFrame, cell: float = 1000.0, digits: int = 3) -> DataFrame:
     """(l_id, r_id, area_m2): intersection area of every pair of regions overlapping with positive area.
 
-    Pairs come from the grid join. The area itself is the one step with no Spark
-    expression: each ring of the left region is split into signed fan triangles and
-    the right region's oriented rings are clipped to each triangle (Sutherland and
-    Hodgman, 1974); the signed areas add up to the intersection area. That runs in a
-    vectorised Arrow batch function (``mapInPandas``) on the candidate pairs only. Areas are rounded to ``digits``
-    decimals before zero-area pairs (shared edges, touching corners) are dropped.
+    Pairs come from the grid join. A region is the sum of the strips below its upper
+    edges less those below its lower ones, down to a common base line. So the area two
+    regions share is a sum over pairs of edges, one of each: the area below both of them
+    over the x range they have in common, with the product of their signs. Areas are
+    rounded to ``digits`` decimals before zero-area pairs (shared edges, touching
+    corners) are dropped.
     """
-    pairs = candidate_pairs(left, right, cell)
-    areas = _intersection_area_udf()
-    def coords(geom: str, axis: str):
-        return F.transform(oriented_rings(geom), lambda r: F.transform(r, lambda v: v[axis]))
-
-    oriented = pairs.select(
-        "l_id", "r_id",
-        *[coords(g, c).alias(f"{p}_{c}s") for g, p in (("l_geom", "l"), ("r_geom", "r")) for c in ("x", "y")],
+    with_edges = lambda polys: polys.select("id", "geom", _slanted_edges("geom").alias("edges"))
+    pairs = candidate_pairs(with_edges(left), with_edges(right), cell).select(
+        "l_id", "r_id", "l_edges", "r_edges", F.least("l_ymin", "r_ymin").alias("base")
     )
-    # the clipping is CPU-bound Python: spread the pairs over every core first, since a
-    # small boundary table arrives as one partition
-    spread = oriented.repartition(oriented.sparkSession.sparkContext.defaultParallelism)
-    measured = spread.mapInPandas(areas, "l_id long, r_id long, area_m2 double")
-    return measured.withColumn("area_m2", F.round("area_m2", digits)).filter(F.col("area_m2") > 0)
+    # a small boundary table arrives as one partition; dealt by pair, the sums need no further shuffle
+    spread = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "l_id", "r_id")
+    both = (
+        spread.select("l_id", "r_id", "base", "r_edges", F.explode("l_edges").alias("e"))
+        .select("l_id", "r_id", "base", "e", F.explode("r_edges").alias("f"))
+        .withColumns({"x0": F.greatest("e.x0", "f.x0"), "x1": F.least("e.x1", "f.x1")})
+        .filter("x0 < x1")
+    )
+    height = lambda edge, x: F.expr(f"{edge}.y0 - base + {edge}.slope * ({x} - {edge}.x0)")
+    both = both.withColumns({"e0": height("e", "x0"), "e1": height("e", "x1"), "f0": height("f", "x0"), "f1": height("f", "x1")})
+    # the lower of two lines is half their sum less half their distance, which may pass through zero
+    apart = """CASE WHEN (e0 - f0) * (e1 - f1) >= 0 THEN abs(e0 - f0 + e1 - f1)
+        ELSE ((e0 - f0) * (e0 - f0) + (e1 - f1) * (e1 - f1)) / (abs(e0 - f0) + abs(e1 - f1)) END"""
+    shared = F.expr(f"e.side * f.side * (x1 - x0) * (e0 + e1 + f0 + f1 - {apart}) / 4")
+    areas = both.groupBy("l_id", "r_id").agg(F.round(F.sum(shared), digits).alias("area_m2"))
+    return areas.filter(F.col("area_m2") > 0)
 
 
 def edges(polys: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuenca.functions.geometry import measures
@@ -60,3 +60,41 @@ def housing_concentration(clean_blocks: DataFrame, neighborhoods: DataFrame, q:
         "neighborhood_id", "dwellings", "area_km2", "density",
         F.when(F.col("density").isNotNull(), F.col("density") > F.col("_cut")).alias("high"),
     )
+
+
+def storage_gap(clean_blocks: DataFrame, neighborhoods: DataFrame) -> DataFrame:
+    """Per neighborhood with a geometry: rationed dwellings with neither cistern nor roof tank, and how many per km2.
+
+    Suppressed counts are unknown, not zero; a neighborhood with nothing but those has NULL.
+    """
+    gap = clean_blocks.groupBy("neighborhood_id").agg(F.sum("rationed_no_storage").alias("rationed_no_storage"))
+    areas = neighborhoods.filter(F.col("geom").isNotNull()).select("neighborhood_id", "geom", measures("geom")["area_m2"].alias("_area"))
+    return areas.join(gap, "neighborhood_id", "left").select(
+        "neighborhood_id", "geom", "rationed_no_storage", F.try_divide("rationed_no_storage", F.col("_area") / 1e6).alias("per_km2")
+    )
+
+
+def better_nearby_places(places: DataFrame, radius: float = 3000.0, k: int = 3) -> DataFrame:
+    """The ``k`` places of highest availability within ``radius`` of each place, among those better than it.
+
+    ``places`` has neighborhood_id, availability, centroid_x and centroid_y; rows lacking
+    any of them take no part. Places meet over grid cells of size ``radius``: each looks in
+    its own cell and the eight around it. Ties go to the nearer place, then the lower id.
+    """
+    cell = lambda c: F.floor(F.col(c) / radius).cast("long")
+    known = places.dropna().withColumns({"cx": cell("centroid_x"), "cy": cell("centroid_y")})
+    around = known.withColumn("cx", F.explode(F.sequence(F.col("cx") - 1, F.col("cx") + 1))).withColumn("cy", F.explode(F.sequence(F.col("cy") - 1, F.col("cy") + 1)))
+    other = known.select(
+        "cx", "cy", F.col("neighborhood_id").alias("nearby_id"), F.col("availability").alias("nearby_availability"),
+        F.col("centroid_x").alias("_x"), F.col("centroid_y").alias("_y"),
+    )
+    best = Window.partitionBy("neighborhood_id").orderBy(F.desc("nearby_availability"), "distance_m", "nearby_id")
+    return (
+        around.join(other, ["cx", "cy"])
+        .filter(F.col("nearby_availability") > F.col("availability"))
+        .withColumn("distance_m", F.sqrt((F.col("centroid_x") - F.col("_x")) ** 2 + (F.col("centroid_y") - F.col("_y")) ** 2))
+        .filter(F.col("distance_m") <= radius)
+        .withColumn("position", F.row_number().over(best))
+        .filter(F.col("position") <= k)
+        .select("neighborhood_id", "position", "nearby_id", "distance_m", "availability", "nearby_availability")
+    )

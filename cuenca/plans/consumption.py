@@ -42,6 +42,16 @@ def seasonal_profile(spark: SparkSession, root: str) -> DataFrame:
     return C.seasonal_profile(I.clean_readings(spark, root))
 
 
+def consumption_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Bimesters in which a neighborhood used over twice or under half its usual residential volume."""
+    return C.consumption_anomalies(I.clean_readings(spark, root))
+
+
+def outlook_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Past error of the consumption outlook beside that of last year's value."""
+    return C.outlook_backtest(I.series(spark, root))
+
+
 def yearly_municipality_trend(spark: SparkSession, root: str) -> DataFrame:
     """Yearly m3 per municipality and its relative change."""
     return C.yearly_municipality_trend(I.clean_readings(spark, root), I.neighborhoods(spark, root))

@@ -10,6 +10,7 @@ from cuenca.operators.feasibility import overlay_neighborhood_zones as _overlay
 from cuenca.operators.quality import polygon_issues
 from cuenca.operators.quantiles import quantile_classes
 from cuenca.operators.spatial import in_viewport, overlay_areas, shared_borders
+from cuenca.operators.supply import storage_gap
 from cuenca.plans import inputs as I
 from cuenca.session import work_dir
 from cuenca.sources.geojson import feature_text
@@ -100,6 +101,12 @@ def feasibility_map(spark: SparkSession, root: str) -> DataFrame:
     return write_map(nb.join(I.feasibility(spark, root), "neighborhood_id", "left"), work_dir(spark, "feasibility_map"))
 
 
+def storage_gap_map(spark: SparkSession, root: str) -> DataFrame:
+    """Storage-gap layer: rationed dwellings without storage per km2 and their quantile class."""
+    layer = storage_gap(I.clean_housing(spark, root), I.neighborhoods(spark, root))
+    return write_map(quantile_classes(layer, "per_km2", 5), work_dir(spark, "storage_gap_map"))
+
+
 def availability_features(spark: SparkSession, root: str) -> DataFrame:
     """The availability layer as GeoJSON Feature text per neighborhood."""
     nb = I.neighborhoods(spark, root).filter(F.col("geom").isNotNull())

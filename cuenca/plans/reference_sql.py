@@ -263,6 +263,26 @@ SELECT neighborhood_id, bimester, count(*) AS years, CAST(sum(litres) AS DOUBLE)
 FROM res_bim GROUP BY neighborhood_id, bimester
 """
 
+CONSUMPTION_ANOMALIES_SQL = f"""
+WITH {CLEAN_READINGS_CTE}, {RESIDENTIAL_AVG_CTE},
+p AS (SELECT neighborhood_id, bimester, count(*) AS n, sum(litres) AS total FROM res_bim GROUP BY ALL)
+SELECT neighborhood_id, year, bimester, CAST(litres AS DOUBLE) / 1000 AS total_m3,
+       CAST(total AS DOUBLE) / (n * 1000) AS profile_m3, CAST(litres * n AS DOUBLE) / total AS ratio
+FROM res_bim JOIN p USING (neighborhood_id, bimester) WHERE litres * n > 2 * total OR 2 * litres * n < total
+"""
+
+OUTLOOK_BACKTEST_SQL = f"""
+WITH {CLEAN_READINGS_CTE},
+s AS (SELECT neighborhood_id, period, CAST(sum(volume_l) AS DOUBLE) / 1000 AS y FROM clean_readings
+      WHERE neighborhood_id IS NOT NULL AND volume_l IS NOT NULL GROUP BY ALL),
+o AS (SELECT a.neighborhood_id, a.y, b.y AS later, avg(p.y) + regr_slope(p.y, p.period) * (a.period + 6 - avg(p.period)) AS forecast
+      FROM s a JOIN s b ON b.neighborhood_id = a.neighborhood_id AND b.period = a.period + 6
+      JOIN s p ON p.neighborhood_id = a.neighborhood_id AND p.period <= a.period
+      GROUP BY a.neighborhood_id, a.period, a.y, b.y HAVING count(*) >= 3)
+SELECT neighborhood_id, count(*) AS forecasts, avg(abs(later - greatest(forecast, 0))) AS mae_m3, avg(abs(later - y)) AS naive_mae_m3
+FROM o GROUP BY neighborhood_id
+"""
+
 YEARLY_MUNICIPALITY_TREND_SQL = f"""
 WITH {CLEAN_READINGS_CTE},
 t AS (SELECT n.municipality_id, c.year, sum(c.volume_l) AS litres
@@ -396,6 +416,8 @@ REFERENCE_SQL: dict[str, str] = {
     "slice_readings": SLICE_READINGS_SQL,
     "consumption_change": CONSUMPTION_CHANGE_SQL,
     "seasonal_profile": SEASONAL_PROFILE_SQL,
+    "consumption_anomalies_by_bimester": CONSUMPTION_ANOMALIES_SQL,
+    "outlook_backtest": OUTLOOK_BACKTEST_SQL,
     "yearly_municipality_trend": YEARLY_MUNICIPALITY_TREND_SQL,
     "drought_spells": DROUGHT_SPELLS_SQL,
     "drought_transitions": DROUGHT_TRANSITIONS_SQL,

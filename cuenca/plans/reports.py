@@ -107,3 +107,20 @@ def near_duplicate_reports(spark: SparkSession, root: str, max_m: float = 50.0,
         F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("category").isNotNull()
     )
     return incidents(reps, max_m, max_hours)
+
+
+def _placed_no_supply(spark: SparkSession, root: str) -> DataFrame:
+    """No-supply reports of any status with their neighborhood; others are dropped before the spatial join."""
+    found = distinct_reports(I.raw(spark, root, "reports")).filter(canonical_category() == "no_supply")
+    return locate_points(found.select("report_id", "reported_at", "x", "y"), I.neighborhoods(spark, root), "neighborhood_id")
+
+
+def supply_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Outages of each neighborhood, from runs of no-supply reports at most 72 hours apart."""
+    return R.supply_outages(_placed_no_supply(spark, root), 72)
+
+
+def shortages_by_drought_level(spark: SparkSession, root: str) -> DataFrame:
+    """How often residents of each municipality report missing water at each drought level."""
+    city = I.clean_drought(spark, root).join(I.municipalities(spark, root).select("municipality_id"), "municipality_id", "left_semi")
+    return R.shortages_by_drought_level(_placed_no_supply(spark, root), I.neighborhoods(spark, root), city)

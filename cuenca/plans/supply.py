@@ -9,6 +9,7 @@ from cuenca.functions.geometry import measures
 from cuenca.operators.graph import connected_components
 from cuenca.operators.profile import fill_from_neighbors as _fill
 from cuenca.operators.spatial import shared_borders
+from cuenca.operators.supply import better_nearby_places as _better
 from cuenca.plans import inputs as I
 
 
@@ -22,14 +23,22 @@ def housing_concentration(spark: SparkSession, root: str) -> DataFrame:
     return I.density(spark, root)
 
 
-def fill_from_neighbors(spark: SparkSession, root: str, radius: float = 2000.0) -> DataFrame:
-    """Availability with gaps filled from known neighborhoods within 2 km, flagged as estimated."""
+def _availability_at_centroids(spark: SparkSession, root: str) -> DataFrame:
     nb = I.neighborhoods(spark, root).filter(F.col("geom").isNotNull())
     m = measures("geom")
-    layer = nb.select("neighborhood_id", m["centroid_x"].alias("centroid_x"), m["centroid_y"].alias("centroid_y")).join(
+    return nb.select("neighborhood_id", m["centroid_x"].alias("centroid_x"), m["centroid_y"].alias("centroid_y")).join(
         I.supply(spark, root).select("neighborhood_id", "availability"), "neighborhood_id", "left"
     )
-    return _fill(layer, "availability", radius)
+
+
+def fill_from_neighbors(spark: SparkSession, root: str, radius: float = 2000.0) -> DataFrame:
+    """Availability with gaps filled from known neighborhoods within 2 km, flagged as estimated."""
+    return _fill(_availability_at_centroids(spark, root), "availability", radius)
+
+
+def better_nearby_places(spark: SparkSession, root: str) -> DataFrame:
+    """Up to three neighborhoods within 3 km of each one whose water availability is better."""
+    return _better(_availability_at_centroids(spark, root), 3000.0, 3)
 
 
 def scarcity_clusters(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:

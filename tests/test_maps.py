@@ -10,7 +10,7 @@ from cuenca.plans import geometry
 from cuenca.session import work_dir
 
 
-@pytest.mark.parametrize("job", [geometry.availability_map, geometry.consumption_map, geometry.feasibility_map])
+@pytest.mark.parametrize("job", [geometry.availability_map, geometry.consumption_map, geometry.feasibility_map, geometry.storage_gap_map])
 def test_written_features_hold_the_layer(spark, sf_small, job):
     layer = job(spark, sf_small)
     path = work_dir(spark, "map")

@@ -33,6 +33,8 @@ JOBS = {
     "slice_readings": consumption.slice_readings,
     "consumption_change": consumption.consumption_change,
     "seasonal_profile": consumption.seasonal_profile,
+    "consumption_anomalies_by_bimester": consumption.consumption_anomalies,
+    "outlook_backtest": consumption.outlook_backtest,
     "yearly_municipality_trend": consumption.yearly_municipality_trend,
     "drought_spells": drought.drought_spells,
     "drought_transitions": drought.drought_transitions,
