@@ -69,6 +69,7 @@ class BytePairCodec:
         self.token_bytes |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.pieces = regex.compile(PATTERN).findall
+        #: Ids of pieces that follow no space, and of words that follow one.
         self.cache: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
@@ -126,12 +127,14 @@ class BytePairCodec:
 
     def _pieces(self, text: str) -> bytes:
         """Cut a text into pieces and encode each."""
-        out, cache = [], self.cache
+        out = []
         for piece in self.pieces(text):
-            packed = cache.get(piece)
+            # a word after a space is kept once, where whole words are looked up
+            known, key = (self.words, piece[1:]) if piece[0] == " " else (self.cache, piece)
+            packed = known.get(key)
             if packed is None:
                 packed = array("I", self.merge_piece(piece.encode())).tobytes()
-                remember(cache, piece, packed)
+                remember(known, key, packed)
             out.append(packed)
         return b"".join(out)
 
@@ -149,7 +152,8 @@ class BytePairCodec:
                 packed = known.get(word)
                 if packed is None:
                     packed = self._pieces(" " + word)
-                    remember(known, word, packed)
+                    if word not in known:
+                        remember(known, word, packed)
                 out.append(packed)
             return b"".join(out)
 
@@ -193,7 +197,7 @@ def vocabulary_path(path: str | None = None) -> str:
 
 def _ids(text: str, vocabulary: BroadcastText) -> tuple:
     packed = codec_of(vocabulary).encode(text)
-    return len(packed) // 4, np.frombuffer(packed, "<u4").astype(np.int32).tolist()
+    return len(packed) // 4, np.frombuffer(packed, "<u4").astype(np.int32)
 
 
 def _digests(text: str, vocabulary: BroadcastText) -> tuple:
