@@ -14,8 +14,8 @@ CLEAN_READING_COLUMNS = [f.name for f in CLEAN_READINGS.fields]
 
 
 def validate_table_schemas(spark: SparkSession, root: str) -> DataFrame:
-    """Every missing, mistyped or extra column of the seven raw tables."""
-    return _validate(spark, root)
+    """Every missing, mistyped or extra column of the seven raw tables; any of them stops the load with an error."""
+    return _validate(spark, root, fail=True)
 
 
 def publish_clean_readings(clean: DataFrame, path: str) -> None:
@@ -29,7 +29,7 @@ def read_clean_readings(spark: SparkSession, path: str) -> DataFrame:
 
 def run_ingest_readings(spark: SparkSession, root: str, out: str) -> None:
     """Validates the readings schema, writes the quarantine and the clean table under ``out``."""
-    raw = load_table(spark, root, "readings")
+    raw = load_table(spark, root, "readings", allow_extra=False)
     publish_table(cleaning.readings_quarantine(raw), f"{out}/readings_quarantine")
     publish_clean_readings(cleaning.clean_readings(raw), f"{out}/readings")
 
@@ -47,7 +47,7 @@ def ingest_housing(spark: SparkSession, root: str) -> DataFrame:
     """Writes rejected blocks with the broken rule and the clean housing table; returns the latter."""
     from cuenca.session import work_dir
 
-    raw = load_table(spark, root, "housing")
+    raw = load_table(spark, root, "housing", allow_extra=False)
     out = work_dir(spark, "ingest_housing")
     publish_table(cleaning.housing_quarantine(raw), f"{out}/housing_quarantine")
     publish_table(cleaning.clean_housing(raw), f"{out}/housing")

@@ -48,25 +48,21 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def load_table(spark: SparkSession, root: str, name: str, strict: bool = True) -> DataFrame:
-    """Load one raw table; fail on a missing or mistyped column.
+def load_table(spark: SparkSession, root: str, name: str, allow_extra: bool = True) -> DataFrame:
+    """Load one raw table; fail on a missing or mistyped column, and on an undeclared one unless ``allow_extra``.
 
-    Extra columns are allowed (a publisher may add one) and are dropped, so
-    downstream plans always see the declared columns only.
+    Jobs that only read a table allow extra columns (a publisher may add one) and drop
+    them; jobs that publish a clean table refuse them, until the declaration is settled.
     """
     df = read_raw(spark, root, name)
     declared = RAW[name]
     found = _strip_nullability(df.schema)
-    problems = [p for p in schema_problems(name, found, declared) if p[2] != "extra"]
-    if strict and problems:
+    problems = [p for p in schema_problems(name, found, declared) if not (allow_extra and p[2] == "extra")]
+    if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(f"{c} {p} (want {e}, found {f})" for _, c, p, e, f in problems))
     return df.select(*[f.name for f in declared.fields])
 
 
-def load_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
-    return {n: load_table(spark, root, n) for n in names}
-
-
 PROBLEM_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
