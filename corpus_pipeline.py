@@ -21,8 +21,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every group of near copies."""
-    return similarity.drop_similar(docs)
+    """Keep one document of every group of near copies: texts that share 80 % of their five-word shingles."""
+    return similarity.drop_similar(docs, size=5, percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
