@@ -1,10 +1,11 @@
 """Deal documents into shards that are balanced in bytes, tokens and rows at once.
 
 Equal texts form a group. Small groups are gathered by hash into a fixed number
-of cells; a group heavier than a cell's fair share becomes a unit of its own, or
-several when even one shard could not take it evenly. Units are vectors of
-bytes, tokens and rows. They are placed from the heaviest down, each on the shard
-whose residual capacity gives the highest dot product with the unit's vector.
+of cells; a group heavier than a cell's fair share is numbered in several parts, so
+that no task has to number it alone. Cells and parts are vectors of bytes, tokens
+and rows. Groups of several parts are placed first, then the rest, from the heaviest
+down, each on the shard whose residual capacity gives the highest dot product with
+its vector. The parts of a group stay together unless no shard could take them all.
 
 Only the units' sums reach the driver. Their number is bounded by the number of
 cells, whatever the corpus holds: a heavy unit takes at least half a cell's share.
@@ -19,19 +20,36 @@ from pyspark.sql import functions as F
 from cuenca.llm.batches import WORD
 
 CELLS = 4096
+#: By how much of its fair share a shard may be overfilled to keep a group whole.
+SLACK = 0.01
 
 
-def pack(loads: np.ndarray, n_shards: int) -> np.ndarray:
-    """A shard for each row of ``loads`` (units by dimensions), by the highest dot product with what is left."""
+def pack(loads: np.ndarray, n_shards: int, groups: np.ndarray | None = None) -> np.ndarray:
+    """A shard for each row of ``loads`` (units by dimensions), by the highest dot product with what is left.
+
+    Units with the same number in ``groups`` share a shard, unless together they are too heavy for any.
+    """
     share = loads / np.maximum(loads.sum(0), 1)
     left = np.full((n_shards, loads.shape[1]), 1 / n_shards)
     shards = np.zeros(len(loads), int)
-    for i in np.argsort(-share.max(1), kind="stable"):
-        # a shard that the unit would overfill comes after all those where it fits
-        fits = (left - share[i]).min(1) >= 0
-        score = np.where(fits | ~fits.any(), left @ share[i], -np.inf)
-        shards[i] = int(np.argmax(score))
-        left[shards[i]] -= share[i]
+
+    def place(units: np.ndarray, load: np.ndarray) -> None:
+        # a shard that the load would overfill comes after all those where it fits
+        fits = (left - load).min(1) >= 0
+        shard = int(np.argmax(np.where(fits | ~fits.any(), left @ load, -np.inf)))
+        shards[units] = shard
+        left[shard] -= load
+
+    _, group, size = np.unique(np.arange(len(loads)) if groups is None else groups, return_inverse=True, return_counts=True)
+    members = np.split(np.argsort(group, kind="stable"), np.cumsum(size)[:-1])
+    whole = np.zeros((len(size), loads.shape[1]))
+    np.add.at(whole, group, share)
+    for g in np.lexsort((-whole.max(1), size == 1)):
+        if size[g] > 1 and (left - whole[g]).min(1).max() < -SLACK / n_shards:
+            for i in members[g]:
+                place(i, share[i])
+        else:
+            place(members[g], whole[g])
     return shards
 
 
@@ -39,8 +57,8 @@ def pack_shards(docs: DataFrame, n_shards: int = 8, cells: int = CELLS) -> DataF
     """(doc_id, size, text_crc32, shard, slot, n_tokens) for every document.
 
     size is the text's UTF-8 bytes plus 1 (null: 1), slot the document's place in
-    its shard, gapless from 0. Copies of a text share a shard unless the group
-    outweighs a cell; then they are spread by id. An empty table gives no rows.
+    its shard, gapless from 0. Copies of a text share a shard unless no shard can
+    take them all; then they are spread by id. An empty table gives no rows.
     """
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
@@ -65,7 +83,8 @@ def pack_shards(docs: DataFrame, n_shards: int = 8, cells: int = CELLS) -> DataF
         F.when(F.col("parts").isNull(), -1).otherwise(part).alias("part"),
     )
     units = placed.groupBy("unit", "part").agg(*sums).orderBy("unit", "part").toPandas()
-    units["shard"] = pack(units[["size", "n_tokens", "n_rows"]].to_numpy(float), n_shards)
+    group = units.groupby(["unit", units["part"] < 0]).ngroup().to_numpy()
+    units["shard"] = pack(units[["size", "n_tokens", "n_rows"]].to_numpy(float), n_shards, group)
     units["start"] = units.groupby("shard")["n_rows"].cumsum() - units["n_rows"]
     plan = spark.createDataFrame(units[["unit", "part", "shard", "start"]], "unit long, part long, shard int, start long")
     place = Window.partitionBy("unit", "part").orderBy("doc_id", "text_crc32")
