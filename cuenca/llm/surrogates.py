@@ -10,7 +10,9 @@ capitals.
 Distinct entities must stay distinct, and a surrogate must not be an entity of the
 corpus. Each attempt therefore draws for all open entities, compares the draws
 with all entities and all surrogates given so far, and settles those that are
-free; the others draw again. Texts are cut at the same pattern that finds the
+free; the others draw again. Names grow by a syllable with every attempt, and numbers
+whose own format keeps giving taken ones get a wider format, so there are always
+enough surrogates. Texts are cut at the same pattern that finds the
 entities and joined again around their surrogates.
 
 Everything is built-in SQL functions. Null texts stay null; texts without
@@ -36,6 +38,9 @@ ENTITY = f"{EMAIL}|{PHONE}|{CARD}|{ADDRESS}|{NAME}"
 #: Every entity brings one of these, which are much quicker to look for.
 HINT = rf"[@0-9]|\b(?:{'|'.join(FEMALE + MALE)})\b"
 
+#: Draws of a number in its own format before the format counts as used up.
+OWN_FORMAT = 8
+
 #: Given names to draw from, by script and gender.
 GIVEN = {
     ("latin", "f"): ("Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nora", "Sara"),
@@ -68,11 +73,11 @@ def _pick(words: tuple[str, ...], stream: str, at: int) -> str:
     return f"element_at(array({listed}), 1 + int(conv(substring({stream}, {at}, 2), 16, 10)) % {len(words)})"
 
 
-def _in_format(stream: str) -> str:
-    """SQL for ``value`` with every digit replaced by one of the stream, the first never by zero."""
+def _in_format(stream: str, more: int) -> str:
+    """SQL for ``value`` and ``more`` digits, every digit replaced by one of the stream, the first never by zero."""
     digit = f"string(pmod(int(conv(substring({stream}, 2 * i + 1, 2), 16, 10)), 10))"
     first = f"string(1 + pmod(int(conv(substring({stream}, 2 * i + 1, 2), 16, 10)), 9))"
-    return f"""array_join(transform(split(value, ''), (c, i) ->
+    return f"""array_join(transform(split(concat(value, '{'0' * more}'), ''), (c, i) ->
         case when not c rlike '^[0-9]$' then c when i = 0 then {first} else {digit} end), '')"""
 
 
@@ -90,17 +95,22 @@ def _surrogate(attempt: int, key: str) -> Column:
     stream = f"sha2(concat_ws('|', '{secret}', '{attempt}', kind, value), 512)"
     octet = lambda at: f"string(1 + int(conv(substring({stream}, {at}, 4), 16, 10)) % 254)"
     user = f"translate(substring({stream}, 1, 12), '0123456789', 'ghijkmnpqr')"
-    number = _in_format(stream)
+    wider = max(0, attempt + 1 - OWN_FORMAT)
+    number = _in_format(stream, wider)
+    address = f"concat_ws('.', {octet(1)}, {octet(5)}, {octet(9)}, {octet(13)})"
+    if wider:  # the range of longer addresses that is reserved for examples
+        address = "concat_ws(':', '2001:db8', " + ", ".join(f"substring({stream}, {at}, 4)" for at in range(1, 25, 4)) + ")"
+    syllables = range(5, 13 + 2 * min(attempt, 50), 2)
     country = "regexp_extract(value, '^[+][0-9]{1,3}(?=[ .(-])|^[+][0-9]', 0)"
     name = "case"
     for (script, gender), given in GIVEN.items():
-        family = "initcap(concat(" + ", ".join(_pick(SYLLABLES[script], stream, at) for at in (5, 7, 9, 11)) + "))"
+        family = "initcap(concat(" + ", ".join(_pick(SYLLABLES[script], stream, at) for at in syllables) + "))"
         tests = f"gender = '{gender}' and value {'' if script == 'cyrillic' else 'not '}rlike '[\\\\p{{IsCyrillic}}]'"
         name += f" when {tests} then case when value like '% %' then concat({_pick(given, stream, 3)}, ' ', {family}) else {family} end"
     name += " end"
     return F.expr(f"""case kind
         when 'email' then concat({user}, '@', substring({stream}, 20, 6), '.example.org')
-        when 'address' then concat_ws('.', {octet(1)}, {octet(5)}, {octet(9)}, {octet(13)})
+        when 'address' then {address}
         when 'phone' then concat({country}, substring({number}, length({country}) + 1))
         when 'card' then case when right({_check_digit('value')}, 1) = right(value, 1) then {_check_digit(number)} else {number} end
         else case when value = upper(value) then upper({name}) else {name} end end""")
