@@ -7,13 +7,16 @@ q-grams are looked up among the items', hits are counted in overlapping bands of
 diagonals, and only regions that reach the bound are aligned, within their band.
 
 Items are taken in blocks of bounded size, each block's index going to all tasks:
-a longer benchmark means more passes over the documents, not more memory. Null and
-empty texts have no matches; items of fewer than ``MIN_BYTES`` letters are too
-short to be evidence and are not searched.
+a longer benchmark means more passes over the documents, not more memory. Items of
+fewer than ``MIN_BYTES`` letters are too short to allow for edits: they count where
+they stand unchanged, from the start of a word to the end of one. Null and empty
+texts have no matches.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -31,6 +34,9 @@ MIN_BYTES = 24
 #: Letters of benchmark items that one index covers.
 BLOCK_BYTES = 8_000_000
 _TABLE_BITS = 22
+#: Scripts written without spaces, where every character may start or end a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\W_{_UNSPACED}]+")
 _OTHER = bytes(b for b in range(128) if not chr(b).isalnum())
 _U = np.uint64
 
@@ -40,6 +46,10 @@ def letters(text: str) -> bytes:
     return text.lower().encode("utf-8", "surrogatepass").translate(None, _OTHER)
 
 
+def words(text: str) -> list[str]:
+    return _WORD.findall(text.lower())
+
+
 def grams(data: bytes) -> np.ndarray:
     """The 8-byte gram at every position, as an integer."""
     out = np.empty(max(len(data) - Q + 1, 0), _U)
@@ -77,11 +87,17 @@ def distance_within(item: bytes, region: bytes, most: int) -> int | None:
 
 
 class ItemIndex:
-    """q-grams of a block of items, with a table of fixed size that rules out most others."""
+    """q-grams of a block of items, with a table of fixed size that rules out most others; short items by their letters."""
 
-    def __init__(self, items: list[tuple[object, bytes]]):
-        self.ids = [i for i, _ in items]
+    def __init__(self, items: list[tuple[object, bytes]], short: list[tuple[object, str]] = ()):
+        self.ids = [i for i, _ in [*items, *short]]
         self.texts = [t for _, t in items]
+        self.short: dict[str, list[int]] = defaultdict(list)
+        for number, (_, t) in enumerate(short, len(items)):
+            self.short[t].append(number)
+        self.longest_short = max(map(len, self.short), default=0)
+        if not items:
+            return
         each = [grams(t) for t in self.texts]
         keys = np.concatenate(each)
         order = np.argsort(keys, kind="stable")
@@ -97,6 +113,23 @@ class ItemIndex:
 
     def matches(self, text: str) -> list[tuple[int, int]]:
         """(item number, edits) of the items that occur in the text."""
+        found = self._aligned(text) if self.texts else []
+        return found + [(i, 0) for i in self._unchanged(text)] if self.short else found
+
+    def _unchanged(self, text: str) -> list[int]:
+        """Numbers of the short items that some words of the text, joined, are equal to."""
+        parts, found = words(text), set()
+        for start in range(len(parts)):
+            joined = ""
+            for part in parts[start : start + self.longest_short]:
+                joined += part
+                if len(joined) > self.longest_short:
+                    break
+                if joined in self.short:
+                    found.update(self.short[joined])
+        return sorted(found)
+
+    def _aligned(self, text: str) -> list[tuple[int, int]]:
         data = letters(text)
         own = grams(data)
         near = np.flatnonzero(self.table[_slots(own)])
@@ -134,18 +167,19 @@ class ItemIndex:
 
 def item_blocks(benchmark: DataFrame) -> Iterator[ItemIndex]:
     """Indexes over all items, each of bounded size; rows are fetched a partition at a time."""
-    block, size = [], 0
+    block, short, size = [], [], 0
     for item_id, text in benchmark.select("item_id", "text").toLocalIterator():
         data = letters(text or "")
-        if len(data) < MIN_BYTES:
-            continue
-        if block and size + len(data) > BLOCK_BYTES:
-            yield ItemIndex(block)
-            block, size = [], 0
-        block.append((item_id, data))
+        if size and size + len(data) > BLOCK_BYTES:
+            yield ItemIndex(block, short)
+            block, short, size = [], [], 0
+        if len(data) >= MIN_BYTES:
+            block.append((item_id, data))
+        elif joined := "".join(words(text or "")):
+            short.append((item_id, joined))
         size += len(data)
-    if block:
-        yield ItemIndex(block)
+    if block or short:
+        yield ItemIndex(block, short)
 
 
 def _matches(text: str, index) -> tuple:
