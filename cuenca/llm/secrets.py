@@ -2,9 +2,11 @@
 
 Three formats are matched by pattern. Beyond them, every long unbroken string is
 scanned with a sliding window whose Shannon entropy is kept by incremental
-counts: moving one character changes two counts. Windows are judged by the
-entropy their character class can reach. Strings on the allow list (web
-addresses, UUIDs, runs of an alphabet) are passed over. Null text counts as
+counts: moving one character changes two counts. Each window is judged by the
+entropy its own character class can reach, so a name or mark before a key does not
+change how the key is judged. Windows without letters and windows made of words,
+told by their letter pairs, are passed over, as are strings on the allow list
+(UUIDs, short words joined by marks, plain numbers, runs of an alphabet). Null text counts as
 empty and has no spans; positions count code points, ends exclusive.
 """
 
@@ -12,7 +14,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from math import log2
+from itertools import accumulate
+from math import inf, log2
 
 from pyspark.sql import DataFrame
 
@@ -27,23 +30,52 @@ MIN_ASSIGNED = 12
 
 WINDOW = 20
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: (class, what a window of it consists of, bits per character from which it counts as random).
-CLASSES = (
-    ("hex", re.compile(r"[0-9a-fA-F]*"), 3.0),
-    ("alphanumeric", re.compile(r"[0-9A-Za-z]*"), 3.6),
-    ("base64", re.compile(r"[0-9A-Za-z+/_=-]*"), 3.8),
-)
+#: Bits per character from which a window counts as random, by the characters it consists of.
+HEX_BITS, ALPHANUMERIC_BITS, BASE64_BITS = 3.0, 3.6, 3.8
+_HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
+#: Letter pairs that make up most of any word, but only a quarter of random letters.
+WORD_PAIRS = frozenset((
+    "ab ac ad ae ai al am an ar as at au be bj bl bo bu by ca ce ch ci cl co ct da de di do ds ea ec ed ee "
+    "ef eh ei el em en eo ep eq er es et eu ev ex fi fo fr fu ga ge ha he hh hi hn ho hr hs ht ia ic ie if "
+    "il im in io ir is it je ke la le li ll lo ls lu ly ma me mi mo mp na nb nc nd ne ng nh ni nl nn no nr "
+    "ns nt ob oc od of oi om on op or os ot ou pa pe pl po pr pt qu ra re rg ri rn ro rr rs rt sa sc se sh "
+    "si so sp ss st su ta te th ti to tr ts tt tu ty ua ue ui ul um un ur us ut ux va ve vi wa wh wi yp zu "
+).split())
+#: A window is made of words if it has so many letter pairs and this share of them is in ``WORD_PAIRS``.
+LEAST_PAIRS, WORD_SHARE = 8, 0.5
 #: Strings that look random but are public by nature.
 ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUID
-    r"|(?:[A-Za-z]+[-_/])*[A-Za-z]+|[0-9_=/+-]+"  # words joined by marks, plain numbers
+    r"|(?:(?:[A-Z]?[a-z]{1,14}|[A-Z]{1,14})[-_/]+)+(?:[A-Z]?[a-z]{1,14}|[A-Z]{1,14})"  # short words joined by marks
+    r"|[0-9_=/+-]+"  # plain numbers
     r"|.*(?:0123456789|abcdefghijkl|ABCDEFGHIJKL|EXAMPLE|example).*"
 )
 _LOG = [0.0, *(n * log2(n) for n in range(1, WINDOW + 1))]
 
 
-def random_windows(text: str, floor: float) -> tuple[int, int] | None:
-    """From the start of the first to the end of the last window whose entropy reaches ``floor``."""
+def window_floors(text: str) -> list[float]:
+    """The entropy from which each window of ``text`` counts as random, by the window's start."""
+    pairs = [a + b if a.isalpha() and b.isalpha() else "" for a, b in zip(text.lower(), text.lower()[1:])]
+    sums = lambda flags: list(accumulate(flags, initial=0))
+    letters, marks = sums(c.isalpha() for c in text), sums(not c.isalnum() for c in text)
+    beyond_hex = sums(c not in _HEX_DIGITS for c in text)
+    joined, common = sums(p != "" for p in pairs), sums(p in WORD_PAIRS for p in pairs)
+    floors = []
+    for a in range(len(text) - WINDOW + 1):
+        b = a + WINDOW
+        n = joined[b - 1] - joined[a]
+        if letters[a] == letters[b] or (n >= LEAST_PAIRS and common[b - 1] - common[a] >= WORD_SHARE * n):
+            floors.append(inf)
+        elif beyond_hex[a] == beyond_hex[b]:
+            floors.append(HEX_BITS)
+        else:
+            floors.append(ALPHANUMERIC_BITS if marks[a] == marks[b] else BASE64_BITS)
+    return floors
+
+
+def random_windows(text: str, floor: float | list[float]) -> tuple[int, int] | None:
+    """From the start of the first to the end of the last window whose entropy reaches ``floor``, one for all or one for each."""
+    floors = floor if isinstance(floor, list) else [floor] * len(text)
     counts: dict[str, int] = {}
     total, first, last = 0.0, None, 0  # total: the sum of n log n over the counts
     for i, c in enumerate(text):
@@ -55,7 +87,7 @@ def random_windows(text: str, floor: float) -> tuple[int, int] | None:
             n = counts[old]
             counts[old] = n - 1
             total += _LOG[n - 1] - _LOG[n]
-        if i >= WINDOW - 1 and log2(WINDOW) - total / WINDOW >= floor:
+        if i >= WINDOW - 1 and log2(WINDOW) - total / WINDOW >= floors[i - WINDOW + 1]:
             first, last = (i - WINDOW + 1 if first is None else first), i + 1
     return None if first is None else (first, last)
 
@@ -64,10 +96,9 @@ def entropy_spans(text: str) -> list[tuple[int, int]]:
     spans = []
     for m in _CANDIDATE.finditer(text):
         found = m[0]
-        if ALLOWED.fullmatch(found) or not any(c.isdigit() for c in found):
+        if ALLOWED.fullmatch(found):
             continue
-        floor = next(bits for _, made_of, bits in CLASSES if made_of.fullmatch(found))
-        if span := random_windows(found, floor):
+        if span := random_windows(found, window_floors(found)):
             spans.append((m.start() + span[0], m.start() + span[1]))
     return spans
 
