@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuenca.llm import benchmark_leaks, bpe, compression, context_tree, lengths, secrets, shards, similarity, surrogates, urls
+from cuenca.llm import benchmark_leaks, bpe, compression, context_tree, lengths, mixing, secrets, shards, similarity, surrogates, urls
 
 #: Key of the surrogates; anyone who runs the job on private data passes a secret of their own.
 SURROGATE_KEY = "public-example-key"
@@ -79,3 +79,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Rule and verdict for every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return urls.judge_urls(table(spark, folder, "pages"), rules)
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document the mix takes to bring all sources to their target weights."""
+    return mixing.mix_sources(table(spark, folder, "documents"))
