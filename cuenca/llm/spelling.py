@@ -7,8 +7,6 @@ a word one gram starts, and it is settled by its own letters, so only edits of t
 it. Two grams without a common letter are enough: no single edit affects both, so one of them
 stands unchanged, at a known place, in every word that is one edit away. Of all such pairs
 of grams the one with the shortest lists is looked up, and what is found is verified.
-
-Words of up to ``LONGEST`` letters may lack such a pair and aren't accepted.
 """
 
 from __future__ import annotations
@@ -26,7 +24,7 @@ from cuenca.session import shared_dir
 #: A run of Latin letters.
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-SHORTEST, LONGEST = 2, 5
+SHORTEST, LONGEST = 2, 8
 #: Frequent grams of one length that the dictionary can hold at most.
 FREQUENT = 50_000
 #: A gram in so many places or fewer is rare in any case.
@@ -57,32 +55,42 @@ def frequent_grams(words: DataFrame, most: int = FREQUENT) -> dict[str, int]:
     return {r["gram"]: r["n"] for r in often.toLocalIterator()}
 
 
-def grams_of(word: str, frequent: dict[str, int]) -> list[tuple[str, int]]:
-    """For each place of ``word`` but the last: the gram that starts there, and the place of its last letter."""
+def grams_of(word: str, length: int, frequent: dict[str, int]) -> list[str]:
+    """The gram that starts at each letter of ``word``, in the index of words of ``length`` letters."""
     marked, out = word + STOP, []
+    longest = min((length + 1) // 2, LONGEST)
     for start in range(len(word)):
         end = start + SHORTEST
-        while end - start < LONGEST and end < len(marked) and marked[start:end] in frequent:
+        while end - start < longest and end < len(marked) and marked[start:end] in frequent:
             end += 1
-        out.append((marked[start:end], end - 1))
+        out.append(marked[start:end])
     return out
 
 
-def lookups(grams: list[tuple[str, int]], frequent: dict[str, int]) -> list[int]:
+def lookups(grams: list[str], frequent: dict[str, int]) -> tuple[int, int]:
     """Places of two grams without a common letter, those with the shortest lists."""
-    cost = [frequent.get(g, 0) for g, _ in grams]
-    pairs = [(cost[a] + cost[b], a, b) for a in range(len(grams)) for b in range(grams[a][1] + 1, len(grams))]
-    if not pairs:
-        raise ValueError(f"words need more than {LONGEST} letters")
-    return list(min(pairs)[1:])
+    cost = [frequent.get(g, 0) for g in grams]
+    return min((cost[a] + cost[b], a, b) for a in range(len(grams)) for b in range(a + len(grams[a]), len(grams)))[1:]
+
 
+def index_rows(word: str, frequent: dict[str, int]) -> list[tuple[str, str, bool]]:
+    """(word, key, asks): the keys under which a word stands, and those under which it asks for words near it.
 
-def _key(gram: str, place: int, length: int) -> str:
-    return f"{gram}{place}/{length}"
+    It asks for words as long, which have the gram at the same place, and for words one letter longer,
+    which have it there or one place further. Shorter ones ask for it.
+    """
+    n = len(word)
+    own = grams_of(word, n, frequent)
+    rows = [(word, f"{g}{i}/{n}", False) for i, g in enumerate(own)] + [(word, f"{own[i]}{i}/{n}", True) for i in lookups(own, frequent)]
+    other = grams_of(word, n + 1, frequent)
+    return rows + [(word, f"{other[i]}{i + shift}/{n + 1}", True) for i in lookups(other, frequent) for shift in (0, 1)]
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """(word, near) for all pairs of distinct ``words`` that differ by one inserted, deleted or replaced letter, both ways round."""
+    """(word, near) for all pairs of ``words`` that differ by one inserted, deleted or replaced letter, both ways round.
+
+    Words are distinct and have four letters or more.
+    """
     spark = words.sparkSession
     frequent = spark.sparkContext.broadcast(frequent_grams(words))
     schema = schema_of("word string, key string, asks boolean")
@@ -90,20 +98,16 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
-            rows = []
-            for word in batch.column(0).to_pylist():
-                grams, n = grams_of(word, frequent.value), len(word)
-                rows += [(word, _key(g, i, n), False) for i, (g, _) in enumerate(grams)]
-                for i in lookups(grams, frequent.value):
-                    # a word as long has the gram at its place, one that is longer there or one further
-                    rows += [(word, _key(grams[i][0], i + shift, n + longer), True) for longer, shift in ((0, 0), (1, 0), (1, 1))]
+            rows = [row for word in batch.column(0).to_pylist() for row in index_rows(word, frequent.value)]
             columns = list(zip(*rows, strict=True)) or [()] * 3
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, target)], schema=target)
 
     lists = words.select("word").mapInArrow(run, schema).checkpoint()
     asked, held = lists.filter("asks").select("word", "key"), lists.filter("not asks").select(F.col("word").alias("near"), "key")
-    found = asked.join(held, "key").filter((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1)).select("word", "near").distinct()
-    return found.unionAll(found.select("near", "word")).distinct()
+    # words of one length ask for each other, so one way round is enough
+    once = F.expr("length(near) > length(word) or word < near")
+    found = asked.join(held, "key").filter(once & (F.levenshtein("word", "near", 1) == 1)).select("word", "near").distinct()
+    return found.unionAll(found.select("near", "word"))
 
 
 def spelling_forms(words: DataFrame, ratio: int = 5) -> DataFrame:
