@@ -10,6 +10,7 @@ Spark interprets these functions rather than generating code for them.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -136,3 +137,13 @@ def project_to_metres(lon: Column, lat: Column, x0: float, y0: float, lon0: floa
     x = F.lit(x0) + F.lit(k) * F.radians(lon - F.lit(lon0))
     y = F.lit(y0) + F.lit(EARTH_RADIUS_M) * F.radians(lat - F.lit(lat0))
     return x, y
+
+
+def project_geom(geom: str, project: Callable[..., tuple[Column, Column]], x0: float, y0: float, lon0: float, lat0: float) -> Column:
+    """Every vertex of a geom moved by ``project_to_lonlat`` or ``project_to_metres``; x is the longitude, y the latitude."""
+
+    def moved(vertex: Column) -> Column:
+        x, y = project(vertex["x"], vertex["y"], x0, y0, lon0, lat0)
+        return F.struct(x.alias("x"), y.alias("y"))
+
+    return F.transform(geom, lambda polygon: F.transform(polygon, lambda ring: F.transform(ring, moved)))

@@ -60,8 +60,8 @@ def clean_readings(readings: DataFrame) -> DataFrame:
     return latest_per_key(passing_readings(readings), ["reading_id"], "loaded_at")
 
 
-def readings_quarantine(readings: DataFrame) -> DataFrame:
-    """Every distinct raw reading row the clean table does not keep, with the reason.
+def readings_with_reason(readings: DataFrame) -> DataFrame:
+    """Every distinct raw reading row with the reason why the clean table does not keep it, NULL if it does.
 
     negative_volume and unknown_use_type come from the row itself; superseded marks a
     passing row that a later passing version of the same reading_id replaced.
@@ -76,11 +76,15 @@ def readings_quarantine(readings: DataFrame) -> DataFrame:
             F.when(F.col("reason").isNotNull(), F.col("reason"))
             .when(F.col("loaded_at") < F.col("_latest_ok"), F.lit("superseded")),
         )
-        .filter(F.col("reason").isNotNull())
         .drop("_latest_ok")
     )
 
 
+def readings_quarantine(readings: DataFrame) -> DataFrame:
+    """The rows of ``readings_with_reason`` that the clean table does not keep."""
+    return readings_with_reason(readings).filter(F.col("reason").isNotNull())
+
+
 HOUSING_COUNTS = ("dwellings", "rationed", "with_cistern", "with_roof_tank", "rationed_no_storage")
 
 def housing_reject_reason() -> Column:
@@ -121,6 +125,14 @@ def clean_drought(drought: DataFrame) -> DataFrame:
     )
 
 
+def drought_superseded(drought: DataFrame) -> DataFrame:
+    """Distinct drought rows that a later published one of the same municipality and month replaced."""
+    month = ["municipality_id", "observed_on"]
+    distinct = drought.dropDuplicates([*month, "published_at"])
+    latest = F.max("published_at").over(Window.partitionBy(*month))
+    return distinct.withColumn("_latest", latest).filter("published_at < _latest").drop("_latest").withColumn("reason", F.lit("superseded"))
+
+
 def distinct_reports(reports: DataFrame) -> DataFrame:
     """One row per report_id; repeated report rows are exact copies."""
     return reports.dropDuplicates(["report_id"])

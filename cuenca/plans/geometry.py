@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuenca.functions.geometry import bounding_box, measures
+from cuenca.functions.geometry import bounding_box, measures, project_geom, project_to_metres
 from cuenca.operators.feasibility import overlay_neighborhood_zones as _overlay
+from cuenca.operators.outlines import merge_polygons
 from cuenca.operators.quality import polygon_issues
 from cuenca.operators.quantiles import quantile_classes
 from cuenca.operators.spatial import in_viewport, overlay_areas, shared_borders
 from cuenca.operators.supply import storage_gap
+from cuenca.operators.tiles import cut_tiles
 from cuenca.plans import inputs as I
+from cuenca.plans.inputs import CITY_ORIGIN_LONLAT, CITY_ORIGIN_XY
 from cuenca.session import work_dir
-from cuenca.sources.geojson import feature_text
+from cuenca.sources.geojson import feature_text, read_boundaries
 from cuenca.sources.sinks import export_layer, publish_table
 
 
@@ -32,6 +35,16 @@ def load_zone_boundaries(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/zones")
 
 
+def import_boundaries(spark: SparkSession, path: str) -> DataFrame:
+    """Neighborhood boundaries from a GeoJSON file in degrees, as a table in city metres; Features without a polygon are written apart."""
+    found = read_boundaries(spark, path, "neighborhood_id long, name string, municipality_id long").checkpoint()
+    base = work_dir(spark, "import_boundaries")
+    publish_table(found.filter("reason is not null").select("feature", "reason"), f"{base}/rejected")
+    geom = project_geom("geom", project_to_metres, *CITY_ORIGIN_XY, *CITY_ORIGIN_LONLAT)
+    publish_table(found.filter("reason is null").select("neighborhood_id", "name", "municipality_id", geom.alias("geom")), f"{base}/neighborhoods")
+    return spark.read.parquet(f"{base}/neighborhoods")
+
+
 def overlay_neighborhood_zones(spark: SparkSession, root: str) -> DataFrame:
     """Intersection area of every overlapping neighborhood and zone pair."""
     return _overlay(I.neighborhoods(spark, root), I.zones(spark, root))
@@ -123,3 +136,37 @@ def export_geojson_layer(spark: SparkSession, root: str) -> DataFrame:
     publish_table(feats, f"{base}/features")
     export_layer(spark.read.parquet(f"{base}/features"), f"{base}/layer.geojsonl")
     return spark.read.parquet(f"{base}/features")
+
+
+def municipality_boundaries(spark: SparkSession, root: str) -> DataFrame:
+    """One outline per municipality, merged from its neighborhoods, for the city-wide view; also written as GeoJSON."""
+    merged = merge_polygons(I.neighborhoods(spark, root).select(F.col("municipality_id").alias("region"), "geom"))
+    outlines = merged.select(F.col("region").alias("municipality_id"), "geom", measures("geom")["area_m2"].alias("area_m2"), "boundary_m")
+    layer = I.municipalities(spark, root).select("municipality_id", "name").join(outlines, "municipality_id", "left")
+    return write_map(layer, work_dir(spark, "municipality_boundaries"))
+
+
+#: Lower left corner of the city's tiles, side of the largest ones in metres, and number of zoom levels.
+TILE_ORIGIN, TILE_SIDE, TILE_ZOOMS = (480000.0, 2125000.0), 40000.0, 6
+
+
+def write_tiles(tiles: DataFrame, path: str) -> None:
+    """One folder per tile, so that a map client reads the tiles in view and no others."""
+    tile = ["zoom", "tile_x", "tile_y"]
+    # many small files: all cores write, each its own tiles
+    tiles.repartition(tiles.sparkSession.sparkContext.defaultParallelism, *tile).write.partitionBy(*tile).parquet(path)
+
+
+def read_tile(spark: SparkSession, path: str, zoom: int, x: int, y: int) -> DataFrame:
+    """The polygons of one tile; only its folder is read."""
+    return spark.read.parquet(f"{path}/zoom={zoom}/tile_x={x}/tile_y={y}")
+
+
+def map_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """Neighborhood polygons cut into square tiles at six zoom levels, each tile stored by itself."""
+    path = f"{work_dir(spark, 'map_tiles')}/tiles"
+    polys = I.neighborhoods(spark, root).select(F.col("neighborhood_id").alias("id"), "geom")
+    # boundary tables come as one file; polygons are cut one by one on all cores
+    spread = polys.repartition(spark.sparkContext.defaultParallelism)
+    write_tiles(cut_tiles(spread, TILE_ORIGIN, TILE_SIDE, TILE_ZOOMS).withColumnRenamed("id", "neighborhood_id"), path)
+    return spark.read.parquet(path).select("zoom", "tile_x", "tile_y", "neighborhood_id", "area_m2", "geom")

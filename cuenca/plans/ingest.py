@@ -30,8 +30,10 @@ def read_clean_readings(spark: SparkSession, path: str) -> DataFrame:
 def run_ingest_readings(spark: SparkSession, root: str, out: str) -> None:
     """Validates the readings schema, writes the quarantine and the clean table under ``out``."""
     raw = load_table(spark, root, "readings", allow_extra=False)
-    publish_table(cleaning.readings_quarantine(raw), f"{out}/readings_quarantine")
-    publish_clean_readings(cleaning.clean_readings(raw), f"{out}/readings")
+    # each row is judged once, for both outputs
+    judged = cleaning.readings_with_reason(raw).checkpoint()
+    publish_table(judged.filter("reason is not null"), f"{out}/readings_quarantine")
+    publish_clean_readings(cleaning.passing_readings(judged.filter("reason is null")), f"{out}/readings")
 
 
 def ingest_readings(spark: SparkSession, root: str) -> DataFrame:

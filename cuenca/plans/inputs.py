@@ -16,6 +16,8 @@ from cuenca.sources.tables import load_table
 
 PROFILE_AS_OF = "2024-12-31"
 DROUGHT_MAX_AGE_DAYS = 45
+#: Local projection of the city grid: this grid point sits at this longitude and latitude.
+CITY_ORIGIN_XY, CITY_ORIGIN_LONLAT = (500000.0, 2140000.0), (-99.0, 19.5)
 
 
 def raw(spark: SparkSession, root: str, name: str) -> DataFrame:

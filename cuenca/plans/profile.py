@@ -9,6 +9,9 @@ from cuenca.operators import profile as P
 from cuenca.operators import search as S
 from cuenca.operators.drought import latest_level
 from cuenca.plans import inputs as I
+from cuenca.session import published_dir
+from cuenca.sources.releases import finish_release, read_released, start_release
+from cuenca.sources.sinks import publish_table
 
 SEARCH_TEXT = "  LOMAS de "
 CORRELATED_PAIRS = [
@@ -33,14 +36,16 @@ def profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def water_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Publishes the profile, replacing the previous table whole, and returns the table written."""
-    from cuenca.session import work_dir
-    from cuenca.sources.sinks import publish_table
+def water_profile(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publishes the profile under ``target``, where it takes the place of the former one whole, and returns it.
 
-    path = f"{work_dir(spark, 'water_profile')}/profile"
-    publish_table(profile(spark, root), path)
-    return spark.read.parquet(path)
+    Without ``target`` it goes to the session's shared folder, to one place per ``root``.
+    """
+    target = target or published_dir(spark, "profile", root)
+    folder = start_release(target)
+    publish_table(profile(spark, root), f"{folder}/profile")
+    finish_release(spark, target, folder)
+    return read_released(spark, target, "profile")
 
 
 def compare_to_peers(spark: SparkSession, root: str) -> DataFrame:

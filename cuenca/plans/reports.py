@@ -11,10 +11,8 @@ from cuenca.operators import reports as R
 from cuenca.operators.cleaning import canonical_category, distinct_reports
 from cuenca.operators.spatial import locate_points
 from cuenca.plans import inputs as I
+from cuenca.plans.inputs import CITY_ORIGIN_LONLAT, CITY_ORIGIN_XY
 
-# local projection of the city grid: this grid point sits at this longitude and latitude
-CITY_ORIGIN_XY = (500000.0, 2140000.0)
-CITY_ORIGIN_LONLAT = (-99.0, 19.5)
 
 
 def locate_reports(spark: SparkSession, root: str) -> DataFrame:

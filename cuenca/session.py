@@ -8,6 +8,7 @@ the library reads it from the session and never invents a machine-local path.
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,11 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; jobs that write state need a shared folder")
 
 
+def published_dir(spark: SparkSession, job: str, root: str) -> str:
+    """Where a job publishes what it makes of the tables under ``root``: the same place on every run."""
+    return f"{shared_dir(spark)}/cuenca-published/{job}-{zlib.crc32(root.rstrip('/').encode()):08x}"
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, inside the shared checkpoint folder."""
     return f"{shared_dir(spark)}/cuenca-work/{job}-{uuid.uuid4().hex[:12]}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,16 +19,23 @@ CSV_OPTIONS = {
 }
 
 
+def _field(field: T.StructField) -> Column:
+    """A value as a CSV field: a string in quotes, so that an empty one differs from NULL, which is nothing at all."""
+    value = F.col(field.name)
+    if isinstance(field.dataType, T.StringType):
+        text = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    else:
+        text = F.date_format(value, TIMESTAMP_FORMAT) if isinstance(field.dataType, T.TimestampType) else value.cast("string")
+    return F.coalesce(text, F.lit(""))
+
+
 def write_csv(df: DataFrame, path: str, encoding: str = "ISO-8859-1") -> None:
-    """One CSV export with a header, every string quoted, NULL as an empty unquoted field."""
-    (
-        df.write.mode("overwrite")
-        .options(**CSV_OPTIONS)
-        .option("encoding", encoding)
-        .option("quoteAll", "false")
-        .option("escapeQuotes", "true")
-        .csv(path)
-    )
+    """One CSV export with a header, every string quoted, NULL as an empty unquoted field.
+
+    Spark's writer quotes all fields or none, so it gets whole lines as its only column.
+    """
+    line = F.concat_ws(",", *map(_field, df.schema.fields)).alias(",".join(df.columns))
+    df.select(line).write.mode("overwrite").options(header="true", encoding=encoding, sep="\u0001", quote="\u0000", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(path)
 
 
 # A quoted empty field is read as this marker and turned back into "" afterwards;

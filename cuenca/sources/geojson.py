@@ -1,12 +1,12 @@
 """GeoJSON boundaries in and out.
 
-Features arrive as one JSON text per row (or per line of a file), so parsing is a
-per-row ``from_json`` and splits across tasks like any other column expression.
+A file holds one Feature per line, or one FeatureCollection. Once its Features are
+rows, parsing is a per-row ``from_json`` and splits across tasks like any other column expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,9 +60,30 @@ def parse_features(df: DataFrame, text_col: str = "feature") -> DataFrame:
     )
 
 
-def read_boundaries(spark, path: str) -> DataFrame:
-    """Reads a file of GeoJSON Features, one per line, into geom rows (with ``reason`` for rejects)."""
-    return parse_features(spark.read.text(path).withColumnRenamed("value", "feature"))
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """(feature): the text of every Feature in a GeoJSON file, whether lines or a collection hold them.
+
+    Lines are read in parallel. A document that spans lines can only be read as a whole, by one
+    task; its Features are then dealt to all.
+    """
+    collection = F.from_json("value", "type string, features array<string>")
+    lines = spark.read.text(path).filter("trim(value) <> ''")
+    first = lines.select(collection["type"].alias("type")).first()
+    texts = lines if first is None or first["type"] else spark.read.text(path, wholetext=True)
+    held = F.when(collection["type"] == "FeatureCollection", collection["features"]).otherwise(F.array("value"))
+    features = texts.select(F.explode(held).alias("feature"))
+    return features if first is None or first["type"] == "Feature" else features.repartition(spark.sparkContext.defaultParallelism)
+
+
+def read_boundaries(spark: SparkSession, path: str, properties: str = "") -> DataFrame:
+    """Every Feature of a GeoJSON file with ``geom``, ``polygon_count`` and ``reason`` (NULL for a good one).
+
+    ``properties`` names and types columns to take from the Features' properties, as in
+    ``"neighborhood_id long, name string"``.
+    """
+    rows = parse_features(read_features(spark, path))
+    typed = F.from_json("feature", f"properties struct<{properties}>")["properties"] if properties else None
+    return rows if typed is None else rows.withColumn("_p", typed).select("_p.*", *rows.columns)
 
 
 def feature_text(geom: Column, properties: Column) -> Column:
