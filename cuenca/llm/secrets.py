@@ -5,8 +5,8 @@ scanned with a sliding window whose Shannon entropy is kept by incremental
 counts: moving one character changes two counts. Each window is judged by the
 entropy its own character class can reach, so a name or mark before a key does not
 change how the key is judged. Windows without letters and windows made of words,
-told by their letter pairs, are passed over, as are strings on the allow list
-(UUIDs, short words joined by marks, plain numbers, runs of an alphabet). Null text counts as
+told by their letter pairs, are passed over, as are windows with a run of an alphabet or the word
+"example", and whole strings on the allow list (UUIDs, short words joined by marks, plain numbers). Null text counts as
 empty and has no spans; positions count code points, ends exclusive.
 """
 
@@ -48,8 +48,9 @@ ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUID
     r"|(?:(?:[A-Z]?[a-z]{1,14}|[A-Z]{1,14})[-_/]+)+(?:[A-Z]?[a-z]{1,14}|[A-Z]{1,14})"  # short words joined by marks
     r"|[0-9_=/+-]+"  # plain numbers
-    r"|.*(?:0123456789|abcdefghijkl|ABCDEFGHIJKL|EXAMPLE|example).*"
 )
+#: Windows that hold one of these are public, whatever stands around them.
+PUBLIC = re.compile("0123456789|abcdefghijkl|ABCDEFGHIJKL|EXAMPLE|example")
 _LOG = [0.0, *(n * log2(n) for n in range(1, WINDOW + 1))]
 
 
@@ -70,6 +71,9 @@ def window_floors(text: str) -> list[float]:
             floors.append(HEX_BITS)
         else:
             floors.append(ALPHANUMERIC_BITS if marks[a] == marks[b] else BASE64_BITS)
+    for m in PUBLIC.finditer(text):
+        for a in range(max(m.end() - WINDOW, 0), min(m.start() + 1, len(floors))):
+            floors[a] = inf
     return floors
 
 
@@ -79,14 +83,14 @@ def random_windows(text: str, floor: float | list[float]) -> tuple[int, int] | N
     counts: dict[str, int] = {}
     total, first, last = 0.0, None, 0  # total: the sum of n log n over the counts
     for i, c in enumerate(text):
-        n = counts.get(c, 0)
-        counts[c] = n + 1
-        total += _LOG[n + 1] - _LOG[n]
-        if i >= WINDOW:
+        if i >= WINDOW:  # the old character goes first, so no count passes the window's length
             old = text[i - WINDOW]
             n = counts[old]
             counts[old] = n - 1
             total += _LOG[n - 1] - _LOG[n]
+        n = counts.get(c, 0)
+        counts[c] = n + 1
+        total += _LOG[n + 1] - _LOG[n]
         if i >= WINDOW - 1 and log2(WINDOW) - total / WINDOW >= floors[i - WINDOW + 1]:
             first, last = (i - WINDOW + 1 if first is None else first), i + 1
     return None if first is None else (first, last)
