@@ -1,12 +1,13 @@
 """Group spelling variants: words of a corpus that differ by one letter from a far more frequent word.
 
 Words are compared through an index of grams of variable length. A gram that many
-words share is extended by the next letter, until it is rare or ``LONGEST`` letters long; this
+words share is extended by the next letter, until it is rare or a third of a word long; this
 needs a dictionary of the frequent grams only, whose size is bounded. From each place in
 a word one gram starts, and it is settled by its own letters, so only edits of these affect
-it. Two grams without a common letter are enough: no single edit affects both, so one of them
-stands unchanged, at a known place, in every word that is one edit away. Of all such pairs
-of grams the one with the shortest lists is looked up, and what is found is verified.
+it. Of three grams without common letters, a single edit affects one at most. The other two
+stand unchanged, at known places, in every word that is one edit away, so words are indexed
+by pairs of grams, which few words share. Of all such triples the one with the rarest
+grams is looked up, and what is found is verified.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ def frequent_grams(words: DataFrame, most: int = FREQUENT) -> dict[str, int]:
 def grams_of(word: str, length: int, frequent: dict[str, int]) -> list[str]:
     """The gram that starts at each letter of ``word``, in the index of words of ``length`` letters."""
     marked, out = word + STOP, []
-    longest = min((length + 1) // 2, LONGEST)
+    longest = min((length + 1) // 3, LONGEST)
     for start in range(len(word)):
         end = start + SHORTEST
         while end - start < longest and end < len(marked) and marked[start:end] in frequent:
@@ -67,29 +68,36 @@ def grams_of(word: str, length: int, frequent: dict[str, int]) -> list[str]:
     return out
 
 
-def lookups(grams: list[str], frequent: dict[str, int]) -> tuple[int, int]:
-    """Places of two grams without a common letter, those with the shortest lists."""
+def lookups(grams: list[str], frequent: dict[str, int]) -> tuple[int, int, int]:
+    """Places of the three rarest grams without common letters."""
     cost = [frequent.get(g, 0) for g in grams]
-    return min((cost[a] + cost[b], a, b) for a in range(len(grams)) for b in range(a + len(grams[a]), len(grams)))[1:]
+    n = len(grams)
+    ends = [i + len(g) for i, g in enumerate(grams)]
+    return min((cost[a] + cost[b] + cost[c], a, b, c) for a in range(n) for b in range(ends[a], n) for c in range(ends[b], n))[1:]
 
 
 def index_rows(word: str, frequent: dict[str, int]) -> list[tuple[str, str, bool]]:
     """(word, key, asks): the keys under which a word stands, and those under which it asks for words near it.
 
-    It asks for words as long, which have the gram at the same place, and for words one letter longer,
-    which have it there or one place further. Shorter ones ask for it.
+    It asks for words as long, which have two of three grams at the same places, and for words one letter
+    longer, in which the grams behind the new letter stand one place further. Shorter ones ask for it.
     """
     n = len(word)
     own = grams_of(word, n, frequent)
-    rows = [(word, f"{g}{i}/{n}", False) for i, g in enumerate(own)] + [(word, f"{own[i]}{i}/{n}", True) for i in lookups(own, frequent)]
-    other = grams_of(word, n + 1, frequent)
-    return rows + [(word, f"{other[i]}{i + shift}/{n + 1}", True) for i in lookups(other, frequent) for shift in (0, 1)]
+    rows = [(word, f"{own[a]}{a}{own[b]}{b}/{n}", False) for a in range(n) for b in range(a + len(own[a]), n)]
+    for length in (n, n + 1):
+        grams, more = (own, 0) if length == n else (grams_of(word, length, frequent), 1)
+        a, b, c = lookups(grams, frequent)
+        # the edit lies behind the second gram, between the first and the third, or before the second
+        pairs = ((a, a, b, b), (a, a, c, c + more), (b, b + more, c, c + more))
+        rows += [(word, f"{grams[i]}{at}{grams[j]}{to}/{length}", True) for i, at, j, to in pairs]
+    return rows
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """(word, near) for all pairs of ``words`` that differ by one inserted, deleted or replaced letter, both ways round.
 
-    Words are distinct and have four letters or more.
+    Words are distinct and have five letters or more.
     """
     spark = words.sparkSession
     frequent = spark.sparkContext.broadcast(frequent_grams(words))

@@ -32,13 +32,13 @@ def expected(counts: dict[str, int]) -> dict[str, tuple]:
 def test_forms_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(spelling, "RARE", 3)
     pick = random.Random(6)
-    stems = ["".join(pick.choice("abé") for _ in range(pick.randint(4, 9))) for _ in range(150)]
+    stems = ["".join(pick.choice("abé") for _ in range(pick.randint(5, 13))) for _ in range(150)]
     words = set(stems)
     for w in stems:  # letters inserted, deleted and replaced, twice over so that chains arise
         for _ in range(4):
             i = pick.randrange(len(w))
             w = pick.choice([w[:i] + w[i + 1 :], w[:i] + pick.choice("abé") + w[i:], w[:i] + pick.choice("abé") + w[i + 1 :]])
-            words |= {w} if len(w) >= 4 else set()
+            words |= {w} if len(w) >= 5 else set()
     counts = {w: pick.choice([5, 6, 30, 150, 151, 900]) for w in words}
     table = spark.createDataFrame(list(counts.items()), "word string, n long")
     grams = spelling.frequent_grams(table)
