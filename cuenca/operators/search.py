@@ -50,7 +50,7 @@ def find_neighborhood(neighborhoods: DataFrame, municipalities: DataFrame, text:
     top = matches.orderBy("tier", "edits", "neighborhood_id").limit(k)
     # at most k rows remain, so the numbering window is tiny
     numbered = top.withColumn("position", F.row_number().over(Window.orderBy("tier", "edits", "neighborhood_id")))
-    return numbered.join(F.broadcast(municipalities.select("municipality_id", F.col("name").alias("municipality_name"))), "municipality_id", "left").select(
+    return numbered.join(municipalities.select("municipality_id", F.col("name").alias("municipality_name")), "municipality_id", "left").select(
         F.col("position").cast("int"), "neighborhood_id", "name", "municipality_id", "municipality_name",
         F.col("tier").cast("int"), F.col("edits").cast("int"),
     )

@@ -67,7 +67,7 @@ def refresh_profile(spark: SparkSession, state: str, new_readings: DataFrame, ne
     # rewrite the profile partitions (municipalities) holding a touched neighborhood
     prof = read_profile(spark, state)
     muns = prof.join(touched_all, "neighborhood_id", "left_semi").select("municipality_id").distinct()
-    part = prof.join(F.broadcast(muns), "municipality_id", "left_semi")
+    part = prof.join(muns, "municipality_id", "left_semi")
     avg = _avg_from_residential(spark.read.parquet(p["residential"]))
     counts = spark.read.parquet(p["reports"]).filter(F.col("neighborhood_id").isNotNull()).groupBy("neighborhood_id").agg(
         F.count(F.lit(1)).alias("_reports")

@@ -64,7 +64,7 @@ def reports_by_feasibility_class(spark: SparkSession, root: str) -> DataFrame:
     reps = distinct_reports(I.raw(spark, root, "reports")).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
     placed = locate_points(reps.select("report_id", "x", "y", "category"), z.select("zone_id", "geom"), "zone_id")
     return (
-        placed.join(F.broadcast(z.select("zone_id", "feasibility")), "zone_id", "left")
+        placed.join(z.select("zone_id", "feasibility"), "zone_id", "left")
         .groupBy("feasibility")
         .agg(F.count(F.lit(1)).alias("reports"), F.count_if(F.lower(F.trim("category")) == "no_supply").alias("no_supply"))
     )
