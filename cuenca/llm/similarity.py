@@ -11,7 +11,8 @@ segments. Candidates pass a filter on sizes and on a parity sketch that never
 rejects a similar pair, and are verified on the texts themselves.
 
 Copies and near copies may be a third of all rows. A task writes the keys of equal sets only
-once. Members of a key are then compared with its least member only; once those links
+once. Members of a key are then compared with its least member only, and those still in
+different components with the member whose sketch comes next to theirs; once those links
 are merged, what is left of a key in different components is compared pair by pair.
 """
 
@@ -173,14 +174,14 @@ def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("b", "dst"), "b").join(side("a", "src"), "a").filter(_near(percent)).select("src", "dst")
 
 
-def _verify(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (src, dst) of document ids whose texts are similar enough."""
-    spark = docs.sparkSession
+def _verify(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (src, dst) of text ids whose texts are similar enough."""
+    spark = texts.sparkSession
     pairs = pairs.checkpoint()
     # a filter of fixed size keeps most texts that no pair names out of the shuffle; false hits only cost time
-    ids = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    bits = ids.select((place / 8).cast("int").alias("byte"), F.expr(f"shiftleft(1, int(pmod(xxhash64(doc_id), {FILTER_BITS}) % 8))").alias("bit"))
+    ids = pairs.select(F.explode(F.array("src", "dst")).alias("text_id")).distinct()
+    place = F.pmod(F.xxhash64("text_id"), F.lit(FILTER_BITS))
+    bits = ids.select((place / 8).cast("int").alias("byte"), F.expr(f"shiftleft(1, int(pmod(xxhash64(text_id), {FILTER_BITS}) % 8))").alias("bit"))
     set_bytes = bits.groupBy("byte").agg(F.bit_or("bit").alias("value")).toPandas()
     table = np.zeros(FILTER_BITS // 8, np.uint8)
     table[set_bytes["byte"].to_numpy(int)] = set_bytes["value"].to_numpy(np.uint8)
@@ -191,10 +192,10 @@ def _verify(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataF
             at = batch.column(2).to_numpy()
             yield batch.filter(pa.array((sent.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))).select([0, 1])
 
-    rows = docs.select("doc_id", "text").filter("doc_id is not null").withColumn("place", place)
-    texts = rows.mapInArrow(named, StructType(rows.schema.fields[:2])).join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    a = texts.select(F.col("doc_id").alias("src"), F.col("text").alias("a"))
-    b = texts.select(F.col("doc_id").alias("dst"), F.col("text").alias("b"))
+    rows = texts.select("text_id", "text").withColumn("place", place)
+    texts = rows.mapInArrow(named, StructType(rows.schema.fields[:2])).join(ids, "text_id", "left_semi").dropDuplicates(["text_id"])
+    a = texts.select(F.col("text_id").alias("src"), F.col("text").alias("a"))
+    b = texts.select(F.col("text_id").alias("dst"), F.col("text").alias("b"))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,56 +205,60 @@ def _verify(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataF
     return pairs.join(a, "src").join(b, "dst").select("src", "dst", "a", "b").mapInArrow(check, pairs.schema).distinct().checkpoint()
 
 
+def _torn(posts: DataFrame, nodes: DataFrame, stars: DataFrame, columns: list[str]) -> DataFrame:
+    """(key, node, component, *columns) of the sets not yet compared with all others of their key, where those lie in several components."""
+    placed = nodes.join(stars.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rest = posts.join(placed.select(F.col("same_a").alias("set"), "component"), "set").distinct()
+    torn = rest.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
+    rest = rest.filter("set > lead").join(torn.filter("x < y and n > 2").select("key"), "key", "left_semi").select("key", "set")
+    return rest.join(placed.select(F.col("same_a").alias("set"), "node", "component", *columns), "set").drop("set")
+
+
 def similar_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = THRESHOLD) -> DataFrame:
-    """(doc_id, n_shingles, component_id, n_links) for every document.
+    """(doc_id, n_shingles, component_id) for every row.
 
     Texts are similar when their shingles of ``size`` words overlap by ``percent`` or
-    more. component_id is the least id reachable over similar pairs,
-    the document's own included. A text without words has an empty set and is
-    linked with nothing. n_links counts similar texts that were compared and
-    found linked to this text; links inside a merged group are not all counted.
-    Rows that repeat an id count as one document. A row without id takes the
-    component of an equal text, or none.
+    more. component_id is the least id reachable over similar pairs, the document's own
+    included. A text without words has an empty set and is linked with nothing.
+    Every row's text counts, also where ids are missing or shared by different texts; a row
+    without id has no component_id only if nothing that it reaches has an id.
     """
     shared_dir(docs.sparkSession)
+    text_id = F.xxhash64("text").alias("text_id")
+    texts = docs.select(text_id, "text")
     schema = "n_shingles long, same_a long, same_b long, sketch array<long>"
-    features = map_texts(docs, schema, partial(_features, size=size)).checkpoint()
+    features = map_texts(docs.select(F.struct("doc_id", text_id).alias("doc_id"), "text"), schema, partial(_features, size=size))
+    features = features.select("doc_id.*", "n_shingles", "same_a", "same_b", "sketch").checkpoint()
     same = ["n_shingles", "same_a", "same_b"]
-    groups = features.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node"))
-    # the id is part of the join key, so a large group of copies does not meet in one task
-    nodes = (
-        features.join(groups.withColumnRenamed("node", "doc_id"), [*same, "doc_id"], "left_semi")
-        .dropDuplicates([*same, "doc_id"]).withColumnRenamed("doc_id", "node")
-    )
+    # one node for each set: any of its texts stands for all
+    nodes = features.filter("n_shingles > 0").groupBy(*same).agg(
+        F.min("doc_id").alias("doc_id"), F.min("text_id").alias("node"), F.first("sketch").alias("sketch")
+    ).checkpoint()
     # most keys belong to one set only: they cross the network once and are never stored
     posts = map_texts(docs, "set long, keys array<long>", Keys(size, percent)).select("set", F.explode("keys").alias("key"))
     of_key = Window.partitionBy("key")
     posts = posts.select("key", "set", F.min("set").over(of_key).alias("lead"), F.max("set").over(of_key).alias("last"))
     posts = posts.filter("lead < last").drop("last").checkpoint()
     pairs = posts.filter("set > lead").select(F.col("lead").alias("a"), F.col("set").alias("b")).distinct()
-    links = _verify(docs, _likely(pairs, nodes, percent), size, percent)
+    stars = component_stars(_verify(texts, _likely(pairs, nodes, percent), size, percent))
 
-    stars = component_stars(links)
-    placed = nodes.join(stars.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    rest = posts.join(placed.select(F.col("same_a").alias("set"), "component"), "set").distinct()
-    torn = rest.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
-    rest = rest.filter("set > lead").join(torn.filter("x < y and n > 2").select("key"), "key", "left_semi")
-    rest = rest.select("key", "set").join(placed.select(F.col("same_a").alias("set"), "node", "component", F.col("n_shingles").alias("n"), "sketch"), "set")
+    merged = lambda links: component_stars(stars.select(F.col("id").alias("src"), F.col("component").alias("dst")).unionAll(links))
+    # sets with like sketches come next to each other, so most of a large group of near copies is merged before all its pairs are looked at
+    rest = _torn(posts, nodes, stars, ["same_a", F.col("sketch")[0].alias("order")])
+    before = F.lag(F.struct("same_a", "component")).over(Window.partitionBy("key").orderBy("order", "same_a"))
+    pairs = rest.withColumn("before", before).filter("before.component <> component").select(F.col("before.same_a").alias("a"), F.col("same_a").alias("b"))
+    stars = merged(_verify(texts, _likely(pairs.distinct(), nodes, percent), size, percent))
+
+    rest = _torn(posts, nodes, stars, [F.col("n_shingles").alias("n"), "sketch"])
     side = lambda end: rest.select("key", F.col("node").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("component", "n", "sketch")))
     # the filter is part of the join, so unlikely pairs are never written
     pairs = side("src").join(side("dst"), "key").filter(f"src < dst and component_src <> component_dst and {_near(percent)}")
-    more = _verify(docs, pairs.select("src", "dst").distinct(), size, percent)
-
-    every = links.unionAll(more)
-    stars = component_stars(stars.select(F.col("id").alias("src"), F.col("component").alias("dst")).unionAll(more))
-    ends = every.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    groups = (
-        groups.join(stars.withColumnRenamed("id", "node"), "node", "left").join(ends, "node", "left")
-        .select(*same, F.coalesce("component", "node").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    )
-    return features.select("doc_id", *same).join(groups, same, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
-    )
+    stars = merged(_verify(texts, pairs.select("src", "dst").distinct(), size, percent))
+
+    placed = nodes.join(stars.withColumnRenamed("id", "node"), "node", "left").select(*same, "doc_id", F.coalesce("component", "node").alias("component"))
+    least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    groups = placed.join(least, "component").select(*same, "component_id")
+    return features.select("doc_id", *same).join(groups, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = THRESHOLD) -> DataFrame:

@@ -46,3 +46,12 @@ def test_sketches_of_long_texts_keep_similar_pairs_and_drop_others(spark):
             rows.append((n, len(other), similarity.parity_sketch(members).tolist(), similarity.parity_sketch(other).tolist(), similar))
     table = spark.createDataFrame(rows, "n_src long, n_dst long, sketch_src array<long>, sketch_dst array<long>, similar boolean")
     assert all(r[0] == r[1] for r in table.selectExpr(similarity._near(80), "similar").collect())
+
+
+def test_texts_without_ids_or_with_shared_ones_link_others(spark):
+    words = [f"w{i}" for i in range(100)]
+    text = lambda *changed: " ".join(f"new{i}" if i in changed else w for i, w in enumerate(words))
+    # 98 shingles: one changed word is similar to none changed, two are not
+    rows = [(4, text(10)), (None, text()), (9, text(50)), (1, "another text of few words"), (1, text(90))]
+    found = similarity.similar_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"]) for r in found) == [(0, 1), (1, 1), (1, 1), (4, 1), (9, 1)]
