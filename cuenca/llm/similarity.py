@@ -2,12 +2,12 @@
 
 Sets are compared without comparing all pairs. Two similar sets differ in at most H
 shingles, H following from their size. Each size band cuts the universe of shingle hashes
-into segments; a segment is indexed by the sum of its members and, where that pays, also by that
-sum less any one member. An exact segment tolerates no difference, one with its
-one-deletion neighbourhood tolerates one, so segments that together stand for H + 1
-differences must leave one in which a similar pair agrees. Which segments get a
-neighbourhood is settled per band by cost: keys written against strangers met in short
-segments. Candidates pass a filter on sizes and on a parity sketch that never
+into more than H segments, and a difference spoils one segment only. So of the segments in
+which a set has members, all but H hold the same members in a similar set. When both sets
+list theirs in the same order, they must share one of the first H + 1, and only those are
+indexed. The fullest segments come first: few other sets agree in them by chance, and none
+does so by being empty there. A set with members in H segments or fewer is also indexed by
+its first H + 1 members. Candidates pass a filter on sizes and on a parity sketch that never
 rejects a similar pair, and are verified on the texts themselves.
 
 Copies and near copies may be a third of all rows. A task writes the keys of equal sets only
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache, partial
-from math import ceil, exp
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +37,10 @@ from cuenca.session import shared_dir
 SHINGLE_WORDS = 3
 THRESHOLD = 90
 #: Sets of one band differ in size by at most this factor.
-BAND_RATIO = 1.4
-#: How many unrelated sets of a band a segment is thought to meet, times exp(-its length), when costs are weighed.
-STRANGERS = 200
-SKETCH_BITS = 1024
+BAND_RATIO = 2
+#: Segments of a band for each member in which its greatest similar sets may differ, and how many there are at least.
+SEGMENTS, LEAST_SEGMENTS = 1.3, 8
+SKETCH_BITS = 512
 FILTER_BITS = 1 << 26
 
 _U = np.uint64
@@ -71,48 +71,39 @@ def most_different(total: int, percent: int) -> int:
     return (100 - percent) * total // (100 + percent)
 
 
-def allocate(low: int, high: int, percent: int) -> tuple[int, int]:
-    """(segments, how many of them get a one-deletion neighbourhood) for sets of ``low`` to ``high`` members."""
-    need = most_different(2 * high, percent) + 1
-
-    def cost(loose: int) -> float:
-        segments = need - loose
-        length = low / segments
-        return segments + loose * length + STRANGERS * segments * exp(-length)
-
-    # long sets have long segments, which need no help
-    loose = min(range(min(need // 2, 8) + 1), key=cost)
-    return need - loose, loose
-
-
 @cache
-def bands(percent: int) -> list[tuple[int, int, int, int]]:
-    """(least size, greatest size, segments, neighbourhoods); smaller sets can only be similar when equal."""
+def bands(percent: int) -> list[tuple[int, int, int]]:
+    """(least size, greatest size, segments); smaller sets can only be similar when equal."""
     out, low = [], next(n for n in range(1, 1000) if most_different(2 * n, percent))
     while low < 1 << 30:
         high = ceil(low * BAND_RATIO) - 1
-        out.append((low, high, *allocate(low, high, percent)))
+        out.append((low, high, max(ceil(SEGMENTS * most_different(2 * high, percent)), LEAST_SEGMENTS)))
         low = high + 1
     return out
 
 
 def keys_of(members: np.ndarray, percent: int) -> np.ndarray:
-    """Index keys of a set: its segments in its own band and in those of the greater sets it could be similar to."""
+    """Index keys of a set: its fullest segments in its own band and in those of the greater sets it could be similar to."""
     n = len(members)
+    greatest = 100 * n // percent
     marks = mix(members ^ _SALT)
     sums = np.concatenate([np.zeros(1, _U), np.cumsum(marks, dtype=_U)])
     out = []
-    for low, high, segments, loose in bands(percent):
-        if low > 100 * n // percent:
+    for low, high, segments in bands(percent):
+        if low > greatest:
             break
         if high < n:
             continue
+        first = most_different(n + min(high, greatest), percent) + 1
         cuts = np.searchsorted(members, np.arange(1, segments, dtype=_U) * _U(((1 << 64) - 1) // segments))
         cuts = np.concatenate([[0], cuts, [n]])
-        whole = sums[cuts[1:]] - sums[cuts[:-1]]
-        tags = mix(np.arange(segments, dtype=_U) + _U(low << 24))
-        out.append(mix(whole ^ tags))
-        out += [mix((whole[s] - marks[cuts[s] : cuts[s + 1]]) ^ tags[s]) for s in range(loose)]
+        length = np.diff(cuts)
+        used = np.flatnonzero(length)
+        # members belong to one segment each, so their sum tells segments apart as well
+        keys = mix((sums[cuts[used + 1]] - sums[cuts[used]]) ^ _U(low))
+        out.append(keys[np.lexsort((keys, -length[used]))[:first]])
+        if len(used) < first:
+            out.append(mix(members[:first] ^ _U(low)))
     return np.unique(np.concatenate(out)) if out else np.empty(0, _U)
 
 

@@ -55,3 +55,20 @@ def test_texts_without_ids_or_with_shared_ones_link_others(spark):
     rows = [(4, text(10)), (None, text()), (9, text(50)), (1, "another text of few words"), (1, text(90))]
     found = similarity.similar_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"]) for r in found) == [(0, 1), (1, 1), (1, 1), (4, 1), (9, 1)]
+
+
+def test_unrelated_sets_share_no_keys_and_similar_ones_always_do():
+    pick = np.random.default_rng(17)
+    fresh = lambda n: pick.integers(0, 1 << 63, n, np.uint64) << np.uint64(1)
+    for percent in (80, 90):
+        for n in (5, 9, 10, 11, 19, 20, 40, 250, 1000):
+            for _ in range(30):
+                members = np.unique(fresh(n))
+                # as many differences as similar sets may have, by replaced and by added members
+                swapped = similarity.most_different(2 * n, percent) // 2
+                added = 100 * n // percent - n
+                for other in (np.concatenate([members[swapped:], fresh(swapped)]), np.concatenate([members, fresh(added)])):
+                    keys = [similarity.keys_of(np.sort(s), percent) for s in (members, other)]
+                    assert len(np.intersect1d(*keys)) or np.array_equal(members, np.sort(other))
+        found = np.concatenate([similarity.keys_of(np.unique(fresh(250)), percent) for _ in range(200)])
+        assert len(np.unique(found)) == len(found)
