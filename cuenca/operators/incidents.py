@@ -8,6 +8,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuenca.operators.graph import connected_components
+from cuenca.session import shared_dir
+
+#: Runs are looked up by blocks of so many cells a side, and by so many time limits at once.
+BLOCK_CELLS, BLOCK_LIMITS = 8, 4
+
+
+def _near_runs(runs: DataFrame, reach: int, max_m: float, limit_us: int) -> DataFrame:
+    """(src, dst, sure): pairs of runs whose extents lie within both limits; ``sure`` if that proves that they link."""
+    block = lambda cell: F.floor(cell / F.lit(BLOCK_CELLS))
+    span = lambda t: F.floor(t / F.lit(BLOCK_LIMITS * limit_us))
+    side = lambda end: [F.col("run").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("x0", "x1", "y0", "y1", "t0", "t1"))]
+    # the run that starts first waits wherever another one could start that links with it
+    first = (
+        runs.select("category", "cy", F.explode(F.sequence(block(F.col("cx") - reach), block(F.col("cx") + reach))).alias("bx"), *side("src"))
+        .withColumn("by", F.explode(F.sequence(block(F.col("cy") - reach), block(F.col("cy") + reach)))).drop("cy")
+        .withColumn("bt", F.explode(F.sequence(span(F.col("t0_src")), span(F.col("t1_src") + limit_us))))
+    )
+    later = runs.select("category", block(F.col("cx")).alias("bx"), block(F.col("cy")).alias("by"), span(F.col("t0")).alias("bt"), *side("dst"))
+    apart = lambda c: F.greatest(F.col(f"{c}0_src") - F.col(f"{c}1_dst"), F.col(f"{c}0_dst") - F.col(f"{c}1_src"), F.lit(0.0))
+    across = lambda c: F.greatest(F.col(f"{c}1_src") - F.col(f"{c}0_dst"), F.col(f"{c}1_dst") - F.col(f"{c}0_src"))
+    # the optimizer takes the repeated rows for as few as there are runs, and would broadcast them
+    return first.hint("merge").join(later, ["category", "bx", "by", "bt"]).filter(
+        (F.struct("t0_src", "src") < F.struct("t0_dst", "dst"))
+        & (F.col("t0_dst") - F.col("t1_src") <= limit_us)
+        & (apart("x") ** 2 + apart("y") ** 2 <= max_m * max_m)
+    ).select("src", "dst", (across("x") ** 2 + across("y") ** 2 <= max_m * max_m).alias("sure"))
+
+
+def _linked_by_members(pairs: DataFrame, members: DataFrame, max_m: float, limit_us: int) -> DataFrame:
+    """The pairs (src, dst) of runs of which two reports are within both limits."""
+    side = lambda end: members.select(
+        F.col("run").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("x", "y", "t")), F.floor(F.col("t") / F.lit(limit_us)).alias("bt")
+    ).join(pairs.select(end).distinct(), end, "left_semi").distinct()
+    src = pairs.join(side("src"), "src").withColumn("bt", F.explode(F.array(F.col("bt") - 1, F.col("bt"), F.col("bt") + 1)))
+    return src.join(side("dst"), ["dst", "bt"]).filter(
+        ((F.col("x_src") - F.col("x_dst")) ** 2 + (F.col("y_src") - F.col("y_dst")) ** 2 <= max_m * max_m)
+        & (F.abs(F.col("t_src") - F.col("t_dst")) <= limit_us)
+    ).select("src", "dst").distinct()
 
 
 def incidents(reports: DataFrame, max_m: float = 50.0, max_hours: float = 6.0) -> DataFrame:
@@ -21,54 +59,31 @@ def incidents(reports: DataFrame, max_m: float = 50.0, max_hours: float = 6.0) -
     cell are close enough. Inside a cell the reports split into runs whose
     consecutive filing times are within the limit (gaps and islands over time
     order); each run is connected, and no pair inside a cell is ever formed, however
-    many reports a hot spot holds. Only the runs then enter the component search. Reports in different cells are paired by an equi-join on
-    (category, cell, time bucket) with the probe shifted to the cells within reach,
-    and the exact distance and time tests run on those candidates only.
+    many reports a hot spot holds. From then on runs stand for their reports. Since a
+    cell has one run at a time, a run has few others near it. Most of those pairs are
+    settled by the runs' extents: a run leaves no gap in time, so two runs that are
+    close all over link when their times come within the limit. Only the reports of the
+    other pairs are compared one by one.
     """
+    shared_dir(reports.sparkSession)
     side = max_m / math.sqrt(2)
-    reach = math.ceil(max_m / side)
-    micros = F.unix_micros("reported_at")
     limit_us = int(max_hours * 3_600_000_000)
     base = reports.select(
-        "report_id", "category", "x", "y", micros.alias("t"),
+        "report_id", "category", "x", "y", F.unix_micros("reported_at").alias("t"),
         F.floor(F.col("x") / side).cast("long").alias("cx"),
         F.floor(F.col("y") / side).cast("long").alias("cy"),
-        F.floor(micros / F.lit(limit_us)).cast("long").alias("ct"),
     )
-    # runs of one cell's reports whose consecutive filing times are within the limit:
-    # gaps and islands over the time order, one pass, no pairs
-    w = Window.partitionBy("category", "cx", "cy").orderBy("t", "report_id")
+    cell = ["category", "cx", "cy"]
+    w = Window.partitionBy(*cell).orderBy("t", "report_id")
     gap = F.when(F.lag("t").over(w).isNull() | (F.col("t") - F.lag("t").over(w) > limit_us), 1).otherwise(0)
-    runs = base.withColumn("_gap", gap).withColumn("_run", F.sum("_gap").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    seg = runs.withColumn("seg", F.min("report_id").over(Window.partitionBy("category", "cx", "cy", "_run"))).select("report_id", "seg")
-    offsets = [(i, j, k) for i in range(-reach, reach + 1) for j in range(-reach, reach + 1) if (i, j) != (0, 0) for k in (-1, 0, 1)]
-    shifts = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k")) for i, j, k in offsets])
-    probe = base.select(
-        F.col("report_id").alias("a"), "category", F.col("x").alias("ax"), F.col("y").alias("ay"), F.col("t").alias("at"),
-        F.explode(shifts).alias("s"), "cx", "cy", "ct",
-    ).select(
-        "a", "category", "ax", "ay", "at",
-        (F.col("cx") + F.col("s.i")).alias("cx"), (F.col("cy") + F.col("s.j")).alias("cy"), (F.col("ct") + F.col("s.k")).alias("ct"),
-    )
-    across = (
-        probe.join(base, ["category", "cx", "cy", "ct"])
-        .filter(
-            (F.col("a") < F.col("report_id"))
-            & ((F.col("ax") - F.col("x")) ** 2 + (F.col("ay") - F.col("y")) ** 2 <= max_m * max_m)
-            & (F.abs(F.col("at") - F.col("t")) <= limit_us)
-        )
-        .select(F.col("a").alias("src"), F.col("report_id").alias("dst"))
-    )
-    seg_a = seg.select(F.col("report_id").alias("src"), F.col("seg").alias("sa"))
-    seg_b = seg.select(F.col("report_id").alias("dst"), F.col("seg").alias("sb"))
-    links = (
-        across.join(seg_a, "src").join(seg_b, "dst")
-        .filter(F.col("sa") != F.col("sb"))
-        .select(F.least("sa", "sb").alias("src"), F.greatest("sa", "sb").alias("dst"))
-        .distinct()
-    )
-    comp = connected_components(seg.select(F.col("seg").alias("id")).distinct(), links)
-    per_report = seg.join(comp.withColumnRenamed("id", "seg"), "seg")
+    members = base.withColumn("_gap", gap).withColumn("_run", F.sum("_gap").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    members = members.withColumn("run", F.min("report_id").over(Window.partitionBy(*cell, "_run"))).drop("_gap", "_run").checkpoint()
+    extent = [f(c).alias(f"{c}{i}") for c in ("x", "y", "t") for i, f in enumerate((F.min, F.max))]
+    runs = members.groupBy(*cell, "run").agg(*extent)
+    near = _near_runs(runs, math.ceil(max_m / side), max_m, limit_us).distinct().checkpoint()
+    links = near.filter("sure").select("src", "dst").unionAll(_linked_by_members(near.filter("not sure").select("src", "dst"), members, max_m, limit_us))
+    comp = connected_components(runs.select(F.col("run").alias("id")).distinct(), links)
+    per_report = members.select("report_id", "run").join(comp.withColumnRenamed("id", "run"), "run")
     sizes = per_report.groupBy("component").agg(F.count(F.lit(1)).alias("incident_size"))
     return (
         per_report.join(sizes, "component")

@@ -250,3 +250,17 @@ def test_incidents_match_brute_force(spark):
         groups.setdefault(find(r[0]), []).append(r[0])
     want = {m: (min(g), len(g)) for g in groups.values() if len(g) > 1 for m in g}
     assert got == want
+
+
+def test_search_for_incidents_sends_no_repeated_reports_to_every_task(spark):
+    from cuenca.operators.incidents import incidents
+
+    # made-up reports: one every 100 m, all filed at once, and a second one at every hundredth place
+    places = spark.range(20_200).selectExpr("id as report_id", "'leak' as category", "if(id < 20000, id, (id - 20000) * 100) as place")
+    reports = places.selectExpr("report_id", "category", "100.0D * (place % 150) as x", "100.0D * (place div 150) as y", "timestamp'2024-03-01' as reported_at")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "32m")
+    try:
+        found = incidents(reports).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert len(found) == 400 and {r["incident_size"] for r in found} == {2}
