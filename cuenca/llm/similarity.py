@@ -41,6 +41,8 @@ BAND_RATIO = 2
 #: Segments of a band for each member in which its greatest similar sets may differ, and how many there are at least.
 SEGMENTS, LEAST_SEGMENTS = 1.3, 8
 SKETCH_BITS = 512
+#: Least keys of a set by which a pair that shares several is known to be compared under a lesser one.
+LEAST_KEYS = 6
 FILTER_BITS = 1 << 26
 
 _U = np.uint64
@@ -197,14 +199,30 @@ def _verify(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> Data
 
 
 def _torn(posts: DataFrame, nodes: DataFrame, stars: DataFrame, columns: list[str]) -> DataFrame:
-    """(key, node, component, *columns) of the sets not yet compared with all others of their key, where those lie in several components."""
+    """(key, least, node, component, *columns) of the sets not yet compared with all others of their key, where those lie in several components.
+
+    least: the first ``LEAST_KEYS`` of the set's keys here.
+    """
     placed = nodes.join(stars.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     rest = posts.join(placed.select(F.col("same_a").alias("set"), "component"), "set").distinct()
     torn = rest.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
     rest = rest.filter("set > lead").join(torn.filter("x < y and n > 2").select("key"), "key", "left_semi").select("key", "set")
+    rest = rest.withColumn("least", F.slice(F.sort_array(F.collect_list("key").over(Window.partitionBy("set"))), 1, LEAST_KEYS))
     return rest.join(placed.select(F.col("same_a").alias("set"), "node", "component", *columns), "set").drop("set")
 
 
+def _unlinked(rest: DataFrame, percent: int) -> DataFrame:
+    """Pairs (src, dst) of sets of one key in different components, save those that sizes and sketches rule out.
+
+    Both filters are part of the join, so that unlikely pairs are never written, nor is a pair
+    again for each key that it shares: under the least of them it always passes.
+    """
+    side = lambda end: rest.select("key", F.col("node").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("component", "n", "sketch", "least")))
+    once = "key <= coalesce(array_min(array_intersect(least_src, least_dst)), key)"
+    pairs = side("src").join(side("dst"), "key").filter(f"src < dst and component_src <> component_dst and {_near(percent)} and {once}")
+    return pairs.select("src", "dst")
+
+
 def similar_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = THRESHOLD) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row.
 
@@ -241,10 +259,7 @@ def similar_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int
     stars = merged(_verify(texts, _likely(pairs.distinct(), nodes, percent), size, percent))
 
     rest = _torn(posts, nodes, stars, [F.col("n_shingles").alias("n"), "sketch"])
-    side = lambda end: rest.select("key", F.col("node").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("component", "n", "sketch")))
-    # the filter is part of the join, so unlikely pairs are never written
-    pairs = side("src").join(side("dst"), "key").filter(f"src < dst and component_src <> component_dst and {_near(percent)}")
-    stars = merged(_verify(texts, pairs.select("src", "dst").distinct(), size, percent))
+    stars = merged(_verify(texts, _unlinked(rest, percent).distinct(), size, percent))
 
     placed = nodes.join(stars.withColumnRenamed("id", "node"), "node", "left").select(*same, "doc_id", F.coalesce("component", "node").alias("component"))
     least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))

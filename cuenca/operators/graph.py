@@ -16,22 +16,25 @@ from pyspark.sql import functions as F
 
 from cuenca.session import shared_dir
 
+#: One more task shares a round for every so many edges, since a task writes files for each of its shuffles.
+TASK_EDGES = 1 << 17
+
 
 def _mirrored(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").unionAll(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = _mirrored(edges)
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
+    both = _mirrored(edges).coalesce(tasks)
     least = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
-    return both.filter("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+    return both.filter("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).coalesce(tasks).distinct().coalesce(tasks)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     """``edges`` run from the greater to the lesser vertex."""
     least = edges.groupBy("src").agg(F.min("dst").alias("low"))
     moved = edges.join(least, "src").filter("dst > low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
-    return moved.unionAll(least.select("src", F.col("low").alias("dst"))).distinct()
+    return moved.unionAll(least.select("src", F.col("low").alias("dst"))).coalesce(tasks).distinct().coalesce(tasks)
 
 
 def component_stars(edges: DataFrame) -> DataFrame:
@@ -47,7 +50,8 @@ def component_stars(edges: DataFrame) -> DataFrame:
         if now == seen or not now[0]:
             return stars.select(F.col("src").alias("id"), F.col("dst").alias("component"))
         seen = now
-        stars = _small_star(_large_star(stars)).checkpoint()
+        tasks = now[0] // TASK_EDGES + 1
+        stars = _small_star(_large_star(stars, tasks), tasks).checkpoint()
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:

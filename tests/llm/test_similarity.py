@@ -72,3 +72,12 @@ def test_unrelated_sets_share_no_keys_and_similar_ones_always_do():
                     assert len(np.intersect1d(*keys)) or np.array_equal(members, np.sort(other))
         found = np.concatenate([similarity.keys_of(np.unique(fresh(250)), percent) for _ in range(200)])
         assert len(np.unique(found)) == len(found)
+
+
+def test_pairs_are_written_once_however_many_keys_they_share(spark):
+    # sets 1 and 2 share forty keys, 3 shares only its greatest key with them
+    keys = {1: range(40), 2: range(40), 3: [*range(-40, 0), 39]}
+    sketch = [0] * (similarity.SKETCH_BITS // 64)
+    rows = [(k, sorted(of)[: similarity.LEAST_KEYS], node, node, 100, sketch) for node, of in keys.items() for k in of]
+    rest = spark.createDataFrame(rows, "key long, least array<long>, node long, component long, n long, sketch array<long>")
+    assert sorted(map(tuple, similarity._unlinked(rest, 90).collect())) == [(1, 2), (1, 3), (2, 3)]
