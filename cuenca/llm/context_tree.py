@@ -9,7 +9,7 @@ product of its children's. The mixture then predicts each next byte, and the
 logarithm of those predictions is the score.
 
 The model is never sent whole to a task. Documents read from one part of the input
-form a block; a block lists the grams and words it holds and gets back the values
+form a block, or several if the part is large; a block lists the grams and words it holds and gets back the values
 of just those. Counts and model grow with the corpus and stay distributed.
 """
 
@@ -36,6 +36,12 @@ CUT = 3
 FOLDS, HELD_OUT = 5, 1
 #: Blocks for tables that don't come straight from files.
 HASHED_BLOCKS = 1024
+#: A part of a file is dealt into blocks of about so many of its bytes.
+BLOCK_BYTES = 3 << 23
+#: Counts that a task gathers over its blocks before it hands them back.
+HELD_COUNTS = 1 << 23
+#: Grams that are weighted together, at most on average: each takes some hundred bytes then.
+GROUP_GRAMS = 1 << 18
 #: Rows of counts that a task hands back at a time.
 SENT_ROWS = 1 << 16
 #: The token that closes every text; no word contains white space.
@@ -99,23 +105,32 @@ def count_keys(texts: Iterable[bytes], keys_of: Callable[[bytes], np.ndarray], m
 
 def _with_blocks(docs: DataFrame) -> DataFrame:
     file, start = F.input_file_name(), F.input_file_block_start()
-    block = F.when(file != "", F.xxhash64(file, start)).otherwise(F.pmod(F.xxhash64("doc_id"), F.lit(HASHED_BLOCKS)))
+    share = F.pmod(F.xxhash64("doc_id", "text"), F.greatest(F.ceil(F.input_file_block_length() / F.lit(BLOCK_BYTES)), F.lit(1)))
+    block = F.when(file != "", F.xxhash64(file, start, share)).otherwise(F.pmod(F.xxhash64("doc_id"), F.lit(HASHED_BLOCKS)))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT, F.lit(False))
     return docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), held_out.alias("held_out"), block.alias("block"))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Grams and words of each batch with their counts in texts to learn from (0: only in others)."""
+    """Grams and words of each block with their counts in texts to learn from (0: only in others)."""
+    found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
         blocks, held = batch.column(3).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
         for block in np.unique(blocks):
             of = lambda h: (t.as_py() for t in batch.column(1).filter(pa.array((blocks == block) & (held == h))))
-            (keys, n), (other, _) = (count_keys(of(h), grams_and_words) for h in (False, True))
-            other = np.setdiff1d(other, keys, assume_unique=True)
-            key, n = np.concatenate([keys, other]), np.concatenate([n, np.zeros(len(other), np.int64)])
-            for i in range(0, len(key), SENT_ROWS):
-                part = key[i : i + SENT_ROWS]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), block)), pa.array(part), pa.array(n[i : i + SENT_ROWS])], ["block", "key", "n"])
+            learned, (other, _) = (count_keys(of(h), grams_and_words) for h in (False, True))
+            found[block] = merge_counts([*filter(None, [found.get(block)]), learned, (other, np.zeros(len(other), np.int64))])
+        if sum(len(keys) for keys, _ in found.values()) >= HELD_COUNTS:
+            yield from _sent(found)
+            found = {}
+    yield from _sent(found)
+
+
+def _sent(found: dict[int, tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for block, (key, n) in found.items():
+        for i in range(0, len(key), SENT_ROWS):
+            part = key[i : i + SENT_ROWS]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), block)), pa.array(part), pa.array(n[i : i + SENT_ROWS])], ["block", "key", "n"])
 
 
 def _log_gamma(x, ln):
@@ -183,10 +198,10 @@ def gram_scores(grams: DataFrame) -> DataFrame:
 
     ``grams`` holds distinct keys with counts n; grams to be scored but not learned have n = 0,
     which gives them nodes that change nothing. Contexts that share their last ``CUT`` bytes are
-    weighted together, the few above them by grouping; a group is one of as many as there are
-    shuffle partitions, and one context of ``CUT`` bytes has 2^24 grams at most.
+    weighted together, the few above them by grouping; there are more groups the more grams there
+    are, at least as many as shuffle partitions, and one context of ``CUT`` bytes has 2^24 grams at most.
     """
-    groups = int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions")), grams.count() // GROUP_GRAMS + 1)
     suffix = lambda column, above: F.pmod(F.xxhash64(F.shiftright(column, 8).bitwiseAND(F.lit((1 << 8 * above) - 1))), F.lit(groups))
     grams = grams.withColumn("part", suffix("key", CUT))
     depths = [grams.groupBy("part").applyInPandas(_tops, "node long, n0 double, n1 double, weighted double").checkpoint()]
