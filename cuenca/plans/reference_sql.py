@@ -2,7 +2,8 @@
 
 The raw tables are registered as views under their own names. Each statement is
 written independently of the Spark plans, as plain SQL over the raw rows, and the
-test suite compares the jobs with it.
+test suite compares the jobs with it. Means of fractions are taken in order of time:
+in any other order their last digit can vary from run to run.
 """
 
 # clean readings: rule-breaking rows dropped, newest passing version per reading_id
@@ -251,7 +252,7 @@ WITH {CLEAN_READINGS_CTE},
 s AS (SELECT neighborhood_id, period, CAST(sum(volume_l) AS DOUBLE) / 1000 AS total_m3 FROM clean_readings
       WHERE neighborhood_id IS NOT NULL GROUP BY neighborhood_id, period)
 SELECT a.neighborhood_id, a.period, a.total_m3, a.total_m3 - p.total_m3 AS prev_change, a.total_m3 - y.total_m3 AS yoy_change,
-       (SELECT avg(w.total_m3) FROM s w WHERE w.neighborhood_id = a.neighborhood_id AND w.period BETWEEN a.period - 5 AND a.period) AS moving_avg_6
+       (SELECT avg(w.total_m3 ORDER BY w.period) FROM s w WHERE w.neighborhood_id = a.neighborhood_id AND w.period BETWEEN a.period - 5 AND a.period) AS moving_avg_6
 FROM s a
 LEFT JOIN s p ON p.neighborhood_id = a.neighborhood_id AND p.period = a.period - 1
 LEFT JOIN s y ON y.neighborhood_id = a.neighborhood_id AND y.period = a.period - 6
@@ -275,11 +276,12 @@ OUTLOOK_BACKTEST_SQL = f"""
 WITH {CLEAN_READINGS_CTE},
 s AS (SELECT neighborhood_id, period, CAST(sum(volume_l) AS DOUBLE) / 1000 AS y FROM clean_readings
       WHERE neighborhood_id IS NOT NULL AND volume_l IS NOT NULL GROUP BY ALL),
-o AS (SELECT a.neighborhood_id, a.y, b.y AS later, avg(p.y) + regr_slope(p.y, p.period) * (a.period + 6 - avg(p.period)) AS forecast
+o AS (SELECT a.neighborhood_id, a.period, a.y, b.y AS later, avg(p.y) + regr_slope(p.y, p.period) * (a.period + 6 - avg(p.period)) AS forecast
       FROM s a JOIN s b ON b.neighborhood_id = a.neighborhood_id AND b.period = a.period + 6
       JOIN s p ON p.neighborhood_id = a.neighborhood_id AND p.period <= a.period
       GROUP BY a.neighborhood_id, a.period, a.y, b.y HAVING count(*) >= 3)
-SELECT neighborhood_id, count(*) AS forecasts, avg(abs(later - greatest(forecast, 0))) AS mae_m3, avg(abs(later - y)) AS naive_mae_m3
+SELECT neighborhood_id, count(*) AS forecasts, avg(abs(later - greatest(forecast, 0)) ORDER BY period) AS mae_m3,
+       avg(abs(later - y) ORDER BY period) AS naive_mae_m3
 FROM o GROUP BY neighborhood_id
 """
 
