@@ -11,6 +11,8 @@ a stopped job resumes with nothing lost or applied twice.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,11 +52,13 @@ def refresh_totals(spark: SparkSession, clean_table: str, totals_table: str, bat
 
     Those are the totals of every stored version of the batch's readings, so a
     correction moves its litres from the old total to the new one, also when the
-    batch is replayed. A total left without readings is stored as gone.
+    batch is replayed. A total left without readings is stored as gone. Both joins
+    drop keys with NULLs; dropping them before lets Spark find the keys once for both.
     """
     versions = spark.read.parquet(clean_table)
     batch = versions.filter(F.col("batch").cast("string") == str(batch_id)).select("reading_id")
-    keys = versions.join(batch, "reading_id", "left_semi").filter(F.col("neighborhood_id").isNotNull()).select(*TOTAL_KEYS).distinct()
+    known = reduce(and_, (F.col(k).isNotNull() for k in TOTAL_KEYS))
+    keys = versions.join(batch, "reading_id", "left_semi").filter(known).select(*TOTAL_KEYS).distinct()
     totals = consumption_by_bimester(read_clean(spark, clean_table).join(keys, TOTAL_KEYS, "left_semi"))
     write_batch(keys.join(totals.withColumn("gone", F.lit(False)), TOTAL_KEYS, "left").fillna(True, ["gone"]), totals_table, batch_id)
 

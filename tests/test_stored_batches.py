@@ -42,3 +42,25 @@ def test_correction_that_moves_the_only_reading_of_a_year(spark):
     compact(spark, table, ["reading_id"], "loaded_at", f"{base}/compacted")
     assert spark.read.parquet(f"{base}/compacted").count() == 2
     assert sorted(RS.read_clean(spark, f"{base}/compacted").collect()) == sorted(RS.read_clean(spark, table).collect())
+
+
+def test_touched_totals_are_found_once(spark, monkeypatch):
+    base = work_dir(spark, "once")
+    table, totals, plans = f"{base}/readings", f"{base}/totals", []
+    # made-up readings; one lacks its date and so has no bimester to count for
+    rows = [reading(1, "2020-03-01", 5000, "2020-04-01"), (2, 1, 7, "Roma", "Centro", None, "mixed", 3000, dt.datetime(2020, 4, 1))]
+    write_batch(RS.batch_updates(spark.createDataFrame(rows, RAW["readings"])), table, 0)
+
+    def explained(rows, path, batch):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write_batch(rows, path, batch)
+
+    monkeypatch.setattr(RS, "write_batch", explained)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        RS.refresh_totals(spark, table, totals, 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # all versions to find the keys, the batch's ids, and the newest versions to sum up
+    assert plans[0].count("FileScan parquet") == 3
+    assert [(r["year"], r["bimester"], r["total_m3"]) for r in RS.read_totals(spark, totals).collect()] == [(2020, 2, 5.0)]
