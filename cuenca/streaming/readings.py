@@ -32,10 +32,9 @@ def batch_updates(batch: DataFrame) -> DataFrame:
 
 
 def write_rejects(batch: DataFrame, path: str, batch_id: int) -> None:
-    rejects = batch.dropDuplicates(["reading_id", "loaded_at"]).withColumn("reason", cleaning.reading_reject_reason()).filter(
-        F.col("reason").isNotNull()
-    )
-    write_batch(rejects, path, batch_id)
+    """Store the distinct rows that break a rule; copies break the same one, so only these rows need comparing."""
+    rejects = batch.withColumn("reason", cleaning.reading_reject_reason()).filter(F.col("reason").isNotNull())
+    write_batch(rejects.dropDuplicates(["reading_id", "loaded_at"]), path, batch_id)
 
 
 def upsert_clean_readings(spark: SparkSession, table: str, raw_batch: DataFrame) -> None:

@@ -64,3 +64,20 @@ def test_touched_totals_are_found_once(spark, monkeypatch):
     # all versions to find the keys, the batch's ids, and the newest versions to sum up
     assert plans[0].count("FileScan parquet") == 3
     assert [(r["year"], r["bimester"], r["total_m3"]) for r in RS.read_totals(spark, totals).collect()] == [(2020, 2, 5.0)]
+
+
+def test_only_rejected_rows_are_compared_with_each_other(spark, monkeypatch):
+    path, plans = f"{work_dir(spark, 'rejects')}/quarantine", []
+    # made-up readings: a negative volume that came twice, a missing use type, and two good rows
+    rows = [reading(1, "2020-03-01", -5, "2020-04-01")] * 2 + [
+        reading(1, "2020-03-01", 5, "2020-05-01"), reading(2, "2020-03-01", 5, "2020-04-01", None), reading(3, "2020-03-01", None, "2020-04-01"),
+    ]
+
+    def explained(rows, path, batch):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        write_batch(rows, path, batch)
+
+    monkeypatch.setattr(RS, "write_batch", explained)
+    RS.write_rejects(spark.createDataFrame(rows, RAW["readings"]), path, 0)
+    assert sorted((r["reading_id"], r["reason"]) for r in spark.read.parquet(path).collect()) == [(1, "negative_volume"), (2, "unknown_use_type")]
+    assert "Filter" not in plans[0].partition("Aggregate")[0] and "Filter" in plans[0]
