publish_clean_dataset: shuffle the readings once to judge them

Symptom: the query shuffled over five times as much as its tables hold.
Evidence: readings were dealt by reading and load time to drop copies, then again by reading to find the newest version; over 0.08 GB 435 MB were written to shuffles, with at most 84 MB of memory in a task.
Fix: they are dealt by reading from the start, which serves both steps with one sort; copies are now dropped after the shuffle, so one row repeated very often would meet in one task, as many versions of one reading did before.
Effect: at 1 GB of input CPU 926 -> 850 s, shuffle 4.36 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 3720 -> 3086 s, shuffle 26.39 -> 12.39 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 4.88 GB, longest task 41 -> 34 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 976 -> 842 s, shuffle 4.31 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -64,9 +64,11 @@ def readings_with_reason(readings: DataFrame) -> DataFrame:
     """Every distinct raw reading row with the reason why the clean table does not keep it, NULL if it does.
 
     negative_volume and unknown_use_type come from the row itself; superseded marks a
-    passing row that a later passing version of the same reading_id replaced.
+    passing row that a later passing version of the same reading_id replaced. All rows
+    of a reading have to meet for that, so they are dealt by reading_id from the start
+    and shuffled once.
     """
-    distinct = readings.dropDuplicates(["reading_id", "loaded_at"])
+    distinct = readings.repartition("reading_id").dropDuplicates(["reading_id", "loaded_at"])
     flagged = distinct.withColumn("reason", reading_reject_reason())
     latest_ok = F.max(F.when(F.col("reason").isNull(), F.col("loaded_at"))).over(Window.partitionBy("reading_id"))
     return (

@@ -264,3 +264,17 @@ def test_search_for_incidents_sends_no_repeated_reports_to_every_task(spark):
     finally:
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
     assert len(found) == 400 and {r["incident_size"] for r in found} == {2}
+
+
+def test_readings_are_judged_in_one_shuffle(spark):
+    day, loads = dt.date(2020, 3, 1), [dt.datetime(2020, m, 1) for m in (4, 5, 6)]
+    # made-up versions of two readings: one replaced, one repeated, one with a negative volume and one without texts
+    rows = [
+        (1, 1, 7, "Roma", "Centro", day, "mixed", 5, loads[0]), (1, 1, 7, "Roma", "Centro", day, "mixed", 6, loads[1]),
+        (1, 1, 7, "Roma", "Centro", day, "mixed", 6, loads[1]), (1, 1, 7, "Roma", "Centro", day, "mixed", -6, loads[2]),
+        (2, 1, None, None, None, day, None, None, loads[0]),
+    ]
+    judged = cleaning.readings_with_reason(spark.createDataFrame(rows, RAW["readings"]))
+    assert judged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = sorted((r["reading_id"], r["loaded_at"].month, r["reason"]) for r in judged.collect())
+    assert found == [(1, 4, "superseded"), (1, 5, None), (1, 6, "negative_volume"), (2, 4, "unknown_use_type")]
